@@ -8,9 +8,18 @@ The folder holds one Parquet file per raw table (``shop_orders.parquet``,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martlake.operators import reports
-from martlake.plans.warehouse import Warehouse
+from martlake.operators import events, quality, reports
+from martlake.plans.quality_suite import run_quality_suite
+from martlake.plans.warehouse import STAGING_MODELS, Warehouse
+from martlake.session import new_run_dir
+from martlake.sources.landed import read_messages, stream_messages
+from martlake.streaming import monitors
+from martlake.streaming.ingest import ingest_events, publish_events, read_event_log
+
+# Event time stamped on published lifecycle events.
+PUBLISH_AT = "2019-01-01 00:00:00"
 
 
 def _wh(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -141,3 +150,159 @@ def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_items_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     w = _wh(spark, data_dir)
     return reports.order_items_enriched(w.fct_order_items, w.fct_orders, w.dim_reviews)
+
+
+# Data quality
+def _checked_models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    w = _wh(spark, data_dir)
+    models = {name: w.model(name) for name in STAGING_MODELS}
+    models["stg_order_events"] = events.stg_order_events(_event_log(spark, data_dir))
+    return models
+
+
+def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.not_null_violations(_checked_models(spark, data_dir))
+
+
+def unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.unique_violations(_checked_models(spark, data_dir))
+
+
+def unique_combination_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.unique_combination_violations(_checked_models(spark, data_dir))
+
+
+def accepted_values_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.accepted_values_violations(_checked_models(spark, data_dir))
+
+
+def approved_after_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_delivery_after_approval(_wh(spark, data_dir).stg_orders)
+
+
+def kpi_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.kpi_violations(sales_kpis(spark, data_dir))
+
+
+def relationship_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return quality.relationship_violations(w.fct_order_items, w.dim_customers, w.dim_sellers)
+
+
+def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole suite, storing each check's failing rows under a fresh audit folder."""
+    audit_dir = new_run_dir(spark, "audit")
+    return run_quality_suite(spark, _checked_models(spark, data_dir), audit_dir)
+
+
+# Order events
+def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_messages(spark, data_dir)
+
+
+def _event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.event_log(_messages(spark, data_dir))
+
+
+def stg_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.stg_order_events(_event_log(spark, data_dir))
+
+
+def event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the exported topic into a fresh event log and return the stored log."""
+    run = new_run_dir(spark, "event-ingest")
+    _ingest(spark, data_dir, run)
+    return read_event_log(spark, f"{run}/log")
+
+
+def _ingest(spark: SparkSession, data_dir: str, run: str) -> str:
+    query = ingest_events(stream_messages(spark, data_dir), f"{run}/log", f"{run}/rejects", f"{run}/ingest-checkpoint")
+    query.awaitTermination()
+    return f"{run}/log"
+
+
+def event_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.event_rejects(_messages(spark, data_dir))
+
+
+def event_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.event_count(_event_log(spark, data_dir))
+
+
+def events_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.events_by_type(_event_log(spark, data_dir))
+
+
+def latest_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.latest_events(_event_log(spark, data_dir))
+
+
+def event_order_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.event_order_funnel(_event_log(spark, data_dir))
+
+
+def event_order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.event_order_reconciliation(_event_log(spark, data_dir), _wh(spark, data_dir).fct_orders)
+
+
+def event_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.event_lateness(_event_log(spark, data_dir), _messages(spark, data_dir))
+
+
+def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.redelivery_report(_messages(spark, data_dir))
+
+
+def event_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three lifecycle events per warehouse order, encoded and published to a fresh folder sink."""
+    encoded = events.encode_events(
+        events.order_lifecycle_events(_wh(spark, data_dir).fct_orders, F.lit(PUBLISH_AT).cast("timestamp_ntz"))
+    )
+    folder = new_run_dir(spark, "event-publish")
+    publish_events(encoded, folder=folder)
+    return encoded
+
+
+# Streaming views: ingest the topic, then run a stream over the stored log.
+def _stream_view(spark: SparkSession, data_dir: str, name: str, build, mode: str, keys: list[str]) -> DataFrame:
+    run = new_run_dir(spark, name)
+    log_dir = _ingest(spark, data_dir, run)
+    view = build(monitors.stream_event_log(spark, log_dir))
+    monitors.write_changes(view, f"{run}/out", f"{run}/view-checkpoint", mode).awaitTermination()
+    return monitors.read_latest(spark, f"{run}/out", keys, complete=(mode == "complete"))
+
+
+def event_counts_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stream_view(spark, data_dir, "hourly-counts", monitors.hourly_event_counts, "complete",
+                        ["window_start", "event_type"])
+
+
+def approx_daily_distinct_orders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stream_view(spark, data_dir, "daily-distinct-orders", monitors.daily_distinct_orders_sketch,
+                        "complete", ["event_date"])
+
+
+def placed_value_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    per_order = _stream_view(spark, data_dir, "placed-value", monitors.placed_value_by_order_day, "update",
+                             ["event_date", "order_id"])
+    return monitors.placed_value_daily(per_order)
+
+
+def order_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stream_view(spark, data_dir, "order-state", monitors.order_state_changes, "update", ["order_id"])
+
+
+def shipped_not_delivered_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    state = _stream_view(spark, data_dir, "shipping-state", monitors.shipping_state, "update", ["order_id"])
+    return monitors.shipped_not_delivered(state)
+
+
+def event_enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    status = w.fct_orders.groupBy("order_id").agg(F.min("order_status").alias("order_status"))
+    people = w.dim_customers.select("customer_sk", "customer_state")
+
+    def build(log: DataFrame) -> DataFrame:
+        return monitors.enrich_events(log, status, people)
+
+    return _stream_view(spark, data_dir, "event-enrichment", build, "append", ["event_id"])
