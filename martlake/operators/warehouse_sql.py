@@ -88,8 +88,8 @@ dim_reviews AS (
   SELECT md5(coalesce(review_id, '_dbt_utils_surrogate_key_null_')) AS review_sk, * FROM stg_reviews),
 dim_geolocations AS (
   SELECT md5(coalesce(geolocation_zip_code_prefix, '_dbt_utils_surrogate_key_null_') || '-' ||
-             coalesce(regexp_replace(CAST(geolocation_lat AS VARCHAR), '\.0$', ''), '_dbt_utils_surrogate_key_null_') || '-' ||
-             coalesce(regexp_replace(CAST(geolocation_lng AS VARCHAR), '\.0$', ''), '_dbt_utils_surrogate_key_null_'))
+             coalesce(CASE WHEN CAST(geolocation_lat AS VARCHAR) LIKE '%e%' THEN rtrim(rtrim(CAST(CAST(geolocation_lat AS DECIMAL(38,20)) AS VARCHAR), '0'), '.') ELSE regexp_replace(CAST(geolocation_lat AS VARCHAR), '\.0$', '') END, '_dbt_utils_surrogate_key_null_') || '-' ||
+             coalesce(CASE WHEN CAST(geolocation_lng AS VARCHAR) LIKE '%e%' THEN rtrim(rtrim(CAST(CAST(geolocation_lng AS DECIMAL(38,20)) AS VARCHAR), '0'), '.') ELSE regexp_replace(CAST(geolocation_lng AS VARCHAR), '\.0$', '') END, '_dbt_utils_surrogate_key_null_'))
            AS geolocation_sk, *
   FROM stg_geolocations),
 order_payment_totals AS (
