@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.operators import events, quality, reports
+from martlake.operators import analytics, approximate, baskets, events, learning, quality, reports
 from martlake.plans.quality_suite import run_quality_suite
 from martlake.plans.warehouse import STAGING_MODELS, Warehouse
 from martlake.session import new_run_dir
@@ -20,6 +20,9 @@ from martlake.streaming.ingest import ingest_events, publish_events, read_event_
 
 # Event time stamped on published lifecycle events.
 PUBLISH_AT = "2019-01-01 00:00:00"
+# Share of reporting orders drawn per customer state, and the seed that fixes the draw.
+SAMPLE_FRACTION = 0.01
+SAMPLE_SEED = 42
 
 
 def _wh(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -306,3 +309,162 @@ def event_enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         return monitors.enrich_events(log, status, people)
 
     return _stream_view(spark, data_dir, "event-enrichment", build, "append", ["event_id"])
+
+
+# Customer, place, delivery and sales analyses
+def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return analytics.customer_rfm(w.int_orders, w.stg_order_payments)
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.cohort_retention(_wh(spark, data_dir).int_orders)
+
+
+def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return analytics.repeat_purchase_rate(w.int_orders, w.dim_customers)
+
+
+def customer_multi_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.customer_multi_address(_wh(spark, data_dir).stg_customers)
+
+
+def zip_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.zip_centroids(_wh(spark, data_dir).stg_geolocations)
+
+
+def freight_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return analytics.freight_by_distance(w.stg_order_items, w.stg_orders, w.stg_customers, w.stg_sellers,
+                                         analytics.zip_centroids(w.stg_geolocations))
+
+
+def state_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return analytics.state_flow_matrix(w.stg_order_items, w.stg_orders, w.stg_customers, w.stg_sellers)
+
+
+def review_response_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.review_response_time(_wh(spark, data_dir).stg_reviews)
+
+
+def installment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.installment_profile(_wh(spark, data_dir).stg_order_payments)
+
+
+def untranslated_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return analytics.untranslated_categories(w.dim_products, w.stg_order_items)
+
+
+def delivery_sla_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return analytics.delivery_sla_by_state(w.stg_orders, w.stg_customers)
+
+
+def seller_late_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return analytics.seller_late_rate(w.stg_order_items, w.stg_orders)
+
+
+def review_score_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return analytics.review_score_by_delay(w.stg_reviews, w.stg_orders)
+
+
+def order_value_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return analytics.order_value_reconciliation(w.stg_order_items, w.stg_order_payments)
+
+
+def freight_share_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.freight_share_by_category(_wh(spark, data_dir).mart_sales_performance)
+
+
+def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return analytics.top_products_per_category(w.stg_order_items, w.stg_products)
+
+
+def gmv_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.gmv_rollup(_wh(spark, data_dir).mart_orders)
+
+
+def daily_orders_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.daily_orders_moving_average(_wh(spark, data_dir).mart_orders)
+
+
+def monthly_gmv_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return analytics.monthly_gmv_by_category(w.stg_order_items, w.stg_orders, w.stg_products)
+
+
+def category_pair_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return baskets.category_pair_rules(w.stg_order_items, w.stg_products)
+
+
+# Sketches and sampling
+def approx_distinct_buyers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_distinct_buyers_by_month(_wh(spark, data_dir).mart_orders)
+
+
+def approx_delivery_quantiles_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_delivery_quantiles_by_state(_wh(spark, data_dir).mart_orders)
+
+
+def approx_price_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_price_quantiles_by_category(_wh(spark, data_dir).mart_sales_performance)
+
+
+def frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.frequent_products(_wh(spark, data_dir).stg_order_items)
+
+
+def stratified_order_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.stratified_sample(_wh(spark, data_dir).mart_orders, "customer_state", SAMPLE_FRACTION,
+                                         SAMPLE_SEED)
+
+
+# Learning jobs
+def _purchase_facts(w: Warehouse) -> DataFrame:
+    return learning.purchase_facts(w.stg_orders, w.stg_customers, w.stg_order_items, w.stg_products, w.stg_sellers,
+                                   analytics.zip_centroids(w.stg_geolocations))
+
+
+def late_delivery_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.late_delivery_model(_purchase_facts(_wh(spark, data_dir)))
+
+
+def delivery_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.delivery_time_model(_purchase_facts(_wh(spark, data_dir)))
+
+
+def low_review_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    outcomes = learning.order_outcome_facts(w.stg_orders, w.stg_order_items, w.stg_order_payments)
+    return learning.low_review_model(w.stg_reviews, outcomes)
+
+
+def review_text_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.review_text_sentiment(_wh(spark, data_dir).stg_reviews)
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.customer_segments(customer_rfm(spark, data_dir))
+
+
+def delivery_hub_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return learning.delivery_hub_clusters(w.stg_orders, w.stg_customers, analytics.zip_centroids(w.stg_geolocations))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return learning.product_recommendations(w.stg_order_items, w.int_orders, w.stg_products)
+
+
+def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return learning.category_demand_forecast(w.stg_order_items, w.stg_orders, w.stg_products)
