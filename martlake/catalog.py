@@ -7,14 +7,19 @@ The folder holds one Parquet file per raw table (``shop_orders.parquet``,
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.operators import analytics, approximate, baskets, events, learning, quality, reports
+from martlake.plans import refresh
 from martlake.plans.quality_suite import run_quality_suite
 from martlake.plans.warehouse import STAGING_MODELS, Warehouse
-from martlake.session import new_run_dir
-from martlake.sources.landed import read_messages, stream_messages
+from martlake.session import new_run_dir, shared_dir
+from martlake.sources.landed import read_messages, read_raw_tables, stream_messages
+from martlake.sources.schemas import RAW_TABLES
+from martlake.sources.tables import TableStore
 from martlake.streaming import monitors
 from martlake.streaming.ingest import ingest_events, publish_events, read_event_log
 
@@ -429,6 +434,7 @@ def stratified_order_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Learning jobs
 def _purchase_facts(w: Warehouse) -> DataFrame:
+    shared_dir(w.spark)
     return learning.purchase_facts(w.stg_orders, w.stg_customers, w.stg_order_items, w.stg_products, w.stg_sellers,
                                    analytics.zip_centroids(w.stg_geolocations))
 
@@ -442,16 +448,19 @@ def delivery_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def low_review_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    shared_dir(spark)
     w = _wh(spark, data_dir)
     outcomes = learning.order_outcome_facts(w.stg_orders, w.stg_order_items, w.stg_order_payments)
     return learning.low_review_model(w.stg_reviews, outcomes)
 
 
 def review_text_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    shared_dir(spark)
     return learning.review_text_sentiment(_wh(spark, data_dir).stg_reviews)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    shared_dir(spark)
     return learning.customer_segments(customer_rfm(spark, data_dir))
 
 
@@ -461,6 +470,7 @@ def delivery_hub_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    shared_dir(spark)
     w = _wh(spark, data_dir)
     return learning.product_recommendations(w.stg_order_items, w.int_orders, w.stg_products)
 
@@ -468,3 +478,32 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     w = _wh(spark, data_dir)
     return learning.category_demand_forecast(w.stg_order_items, w.stg_orders, w.stg_products)
+
+
+# Loads, builds and the daily refresh
+def _landed(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {t: spark.read.parquet(f"{data_dir.rstrip('/')}/{t}.parquet") for t in RAW_TABLES}
+
+
+def raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed tables into fresh raw tables under the shared folder; one log row per table."""
+    store = TableStore(spark, new_run_dir(spark, "warehouse"))
+    return refresh.load_raw_tables(store, _landed(spark, data_dir), dt.date.today())
+
+
+def model_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and publish the 14 marts from the raw tables; one row count per mart."""
+    store = TableStore(spark, new_run_dir(spark, "warehouse"))
+    _, counts = refresh.build_models(store, read_raw_tables(spark, data_dir))
+    return counts
+
+
+def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily job over a fresh warehouse folder: published row counts of raw tables and marts.
+
+    Failed checks are recorded in the run log rather than raised here; the
+    command-line job raises them.
+    """
+    root = new_run_dir(spark, "warehouse")
+    return refresh.refresh_warehouse(spark, _landed(spark, data_dir), root, messages=_messages(spark, data_dir),
+                                     fail_on_check_failure=False)
