@@ -307,8 +307,10 @@ def shipped_not_delivered_alerts(spark: SparkSession, data_dir: str) -> DataFram
 
 def event_enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     w = _wh(spark, data_dir)
-    status = w.fct_orders.groupBy("order_id").agg(F.min("order_status").alias("order_status"))
-    people = w.dim_customers.select("customer_sk", "customer_state")
+    shared_dir(spark)
+    # The lookups are materialized once, so micro-batches join tables instead of recomputing the marts.
+    status = w.fct_orders.groupBy("order_id").agg(F.min("order_status").alias("order_status")).checkpoint()
+    people = w.dim_customers.select("customer_sk", "customer_state").checkpoint()
 
     def build(log: DataFrame) -> DataFrame:
         return monitors.enrich_events(log, status, people)

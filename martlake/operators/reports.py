@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlake.functions.calendar import month_text
+from martlake.operators.ranking import rank_desc
 
 DEFAULT_MIN_MONTH_ORDERS = 100
 
@@ -87,7 +88,8 @@ def seller_performance(fct_order_items: DataFrame, dim_sellers: DataFrame, dim_r
         F.avg("review_score").alias("avg_review_score"),
     )
     sellers = dim_sellers.groupBy("seller_sk").agg(F.min("seller_id").alias("seller_id"))
-    ranked = per_seller.join(sellers, "seller_sk", "left").withColumn("gmv_rank", _rank_desc("gmv"))
+    # The number of sellers grows with the data, so the rank is computed range by range.
+    ranked = rank_desc(per_seller.join(sellers, "seller_sk", "left"), "gmv", "gmv_rank")
     return ranked.select("seller_id", "gmv", "orders", "avg_review_score", "gmv_rank")
 
 
