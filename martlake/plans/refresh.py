@@ -9,6 +9,7 @@ fails the run but leaves the marts in place.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,13 @@ from martlake.sources.schemas import RAW_COLUMNS, RAW_TABLES, raw_schema
 from martlake.sources.tables import LOAD_LOG_SCHEMA, EmptyLoadError, TableStore
 
 MODEL_COUNT_SCHEMA = T.StructType([T.StructField("model", T.StringType()), T.StructField("row_count", T.LongType())])
+# The marts grouped by dependency level: each level reads only marts of earlier levels.
+MART_LEVELS = (
+    ("dim_customers", "dim_date", "dim_products", "dim_sellers", "dim_reviews", "dim_geolocations"),
+    ("fct_orders", "fct_order_items", "fct_order_payments"),
+    ("mart_orders", "mart_sales_performance"),
+    ("rpt_cancel_rate", "rpt_delivery_by_state", "rpt_order_status"),
+)
 PUBLISHED_SCHEMA = T.StructType([
     T.StructField("layer", T.StringType()), T.StructField("table_name", T.StringType()),
     T.StructField("row_count", T.LongType()),
@@ -67,23 +75,29 @@ def load_raw_tables(store: TableStore, landed: dict[str, DataFrame], run_date: d
 
 def build_models(store: TableStore, raw: dict[str, DataFrame], calendar_start: str = DEFAULT_CALENDAR_START,
                  calendar_end: str = DEFAULT_CALENDAR_END,
-                 min_month_orders: int = reports.DEFAULT_MIN_MONTH_ORDERS) -> tuple[Warehouse, DataFrame]:
+                 min_month_orders: int = reports.DEFAULT_MIN_MONTH_ORDERS,
+                 parallelism: int = 6) -> tuple[Warehouse, DataFrame]:
     """Register staging and intermediate models as views and publish the marts in dependency order.
 
-    Each published mart is read back from its table by the models built after
-    it, so shared dimensions and facts are computed once.
+    Marts of one dependency level are independent, so they are written by
+    concurrent Spark jobs; each published mart is then read back from its
+    table by the levels after it, so shared dimensions and facts are computed once.
     """
     spark = store.spark
     store.create_layers()
     w = Warehouse(spark, raw, calendar_start, calendar_end, min_month_orders)
     for name in (*STAGING_MODELS, *INTERMEDIATE_MODELS):
         w.model(name).createOrReplaceTempView(name)
-    counts = []
-    for name in MART_MODELS:
-        n = store.publish("marts", name, w.model(name))
-        w.use_published(name, store.table("marts", name))
-        counts.append((name, n))
-    return w, spark.createDataFrame(counts, MODEL_COUNT_SCHEMA)
+    counts = {}
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        for level in MART_LEVELS:
+            frames = {name: w.model(name) for name in level}
+            written = dict(zip(level, pool.map(lambda n: store.publish("marts", n, frames[n]), level)))
+            for name in level:
+                w.use_published(name, store.table("marts", name))
+            counts.update(written)
+    rows = [(name, counts[name]) for name in MART_MODELS]
+    return w, spark.createDataFrame(rows, MODEL_COUNT_SCHEMA)
 
 
 def refresh_warehouse(spark: SparkSession, landed: dict[str, DataFrame], root: str, messages: DataFrame | None = None,
