@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from martlake.functions.calendar import month_text
 from martlake.operators.ranking import rank_desc
+from martlake.session import shared_dir
 
 DEFAULT_MIN_MONTH_ORDERS = 100
 
@@ -88,8 +89,11 @@ def seller_performance(fct_order_items: DataFrame, dim_sellers: DataFrame, dim_r
         F.avg("review_score").alias("avg_review_score"),
     )
     sellers = dim_sellers.groupBy("seller_sk").agg(F.min("seller_id").alias("seller_id"))
-    # The number of sellers grows with the data, so the rank is computed range by range.
-    ranked = rank_desc(per_seller.join(sellers, "seller_sk", "left"), "gmv", "gmv_rank")
+    # The number of sellers grows with the data, so the rank is computed range by range; the
+    # per-seller table (one row per seller) is checkpointed once for the cut points and the ranks.
+    shared_dir(fct_order_items.sparkSession)
+    per_seller = per_seller.join(sellers, "seller_sk", "left").checkpoint()
+    ranked = rank_desc(per_seller, "gmv", "gmv_rank")
     return ranked.select("seller_id", "gmv", "orders", "avg_review_score", "gmv_rank")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martlake.sources.schemas import MESSAGE_SCHEMA, MESSAGES_TABLE, RAW_TABLES, raw_schema
@@ -12,8 +14,29 @@ def read_raw_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(raw_schema(table)).parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
 
 
-def read_raw_tables(spark: SparkSession, data_dir: str, tables=RAW_TABLES) -> dict[str, DataFrame]:
-    return {t: read_raw_table(spark, data_dir, t) for t in tables}
+class LazyTables(Mapping):
+    """Raw tables read on first use, so a job lists and analyses only the files it needs."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, tables=RAW_TABLES):
+        self._spark, self._dir, self._tables = spark, data_dir, tuple(tables)
+        self._read: dict[str, DataFrame] = {}
+
+    def __getitem__(self, table: str) -> DataFrame:
+        if table not in self._tables:
+            raise KeyError(table)
+        if table not in self._read:
+            self._read[table] = read_raw_table(self._spark, self._dir, table)
+        return self._read[table]
+
+    def __iter__(self):
+        return iter(self._tables)
+
+    def __len__(self) -> int:
+        return len(self._tables)
+
+
+def read_raw_tables(spark: SparkSession, data_dir: str, tables=RAW_TABLES) -> Mapping[str, DataFrame]:
+    return LazyTables(spark, data_dir, tables)
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
