@@ -51,8 +51,9 @@ def test_stream_log_equals_batch_log(spark, sf_dir):
     stream = spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", "order_event_messages.parquet") \
         .parquet(sf_dir)
     ingest_events(stream, f"{run}/log", f"{run}/rejects", f"{run}/cp").awaitTermination()
-    streamed = read_event_log(spark, f"{run}/log").drop("ingested_at")
+    stored = read_event_log(spark, f"{run}/log")
+    assert stored.where(F.col("ingested_at").isNull()).count() == 0
+    streamed = stored.drop("ingested_at")
     batch = events.event_log(read_messages(spark, sf_dir)).drop("ingested_at")
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
-    assert streamed.where(F.col("ingested_at").isNull()).count() == 0 if "ingested_at" in streamed.columns else True
