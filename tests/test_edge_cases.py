@@ -156,3 +156,17 @@ def test_merge_ignores_seen_ids_and_is_idempotent(spark):
     first = events.event_log(_messages(spark, [_event(total="1.5")]))
     again = events.merge_event_log(first, _messages(spark, [_event(total="9.5")]))
     assert again.count() == 1 and again.first().total_value == decimal.Decimal("1.5000")
+
+
+def test_distributed_rank_matches_window_rank(spark):
+    from pyspark.sql import Window
+
+    from martlake.operators.ranking import rank_desc
+
+    rows = [(i, float(v) if v is not None else None) for i, v in enumerate(
+        [5, 3, 3, None, 9, 1, 3, None, 7, 7] + [2] * 50 + list(range(100, 400)))]
+    df = spark.createDataFrame(rows, "id int, v double")
+    want = {r.id: r.r for r in df.select("id", F.rank().over(Window.orderBy(F.col("v").desc_nulls_last())).alias("r"))
+            .collect()}
+    got = {r.id: r.r for r in rank_desc(df, "v", "r", buckets=16).select("id", "r").collect()}
+    assert got == want
