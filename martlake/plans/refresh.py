@@ -9,6 +9,7 @@ fails the run but leaves the marts in place.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,7 +117,8 @@ def refresh_warehouse(spark: SparkSession, landed: dict[str, DataFrame], root: s
     models = {name: w.model(name) for name in STAGING_MODELS}
     log = events.event_log(messages) if messages is not None else spark.createDataFrame([], "event_id string")
     models["stg_order_events"] = events.stg_order_events(log) if messages is not None else log
-    summary = run_quality_suite(spark, models, f"{root}/audit/checks/{run_date.isoformat()}")
+    audit_dir = f"{root}/audit/checks/{run_date.isoformat()}-{uuid.uuid4().hex[:12]}"
+    summary = run_quality_suite(spark, models, audit_dir)
     failed = failed_checks(summary)
     status = "failed_checks" if failed else "ok"
     store.append_log("run_log", [(run_date, status, len(failed))],
