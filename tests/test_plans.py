@@ -28,3 +28,15 @@ def test_column_pruning_reaches_scan(spark, sf_dir):
     plan = _plan(catalog.rpt_delivery_by_state(spark, sf_dir))
     assert "order_delivered_carrier_date" not in plan
     assert "review_comment_message" not in plan
+
+
+def test_top_k_per_group_limits_before_the_shuffle(spark, sf_dir):
+    df = catalog.top_products_per_category(spark, sf_dir)
+    df.write.format("noop").mode("overwrite").save()
+    plan = _plan(df)
+    assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_scan_reads_only_needed_columns(spark, sf_dir):
+    plan = _plan(catalog.top_products_per_category(spark, sf_dir))
+    assert "shipping_limit_date" not in plan and "freight_value" not in plan
