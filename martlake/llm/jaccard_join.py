@@ -6,14 +6,17 @@ chance. The index takes a rare shingle by itself. Frequent ones are indexed in
 pairs: each text's beginning is extended by one shingle, after which similar
 texts share two there, and either one of them is rare or both form a pair.
 
-Texts that meet under any key form a candidate group. Within groups, cut into
-bounded blocks, whole shingle sets are compared, so every link between
-different texts is found and none is taken on trust.
+Texts that meet under a key first compare their beginnings, extended further:
+similar texts must share SHARED shingles there, which sets texts apart that only
+have a passage in common. Those that pass form candidate groups, in which whole
+shingle sets are compared. Both comparisons run on blocks of bounded size, so
+every link between different texts is found and no large group meets in a task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import itertools
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +31,13 @@ from martlake.llm.words import mixed, window_hashes, word_hashes
 #: Slots of the table that counts shingles by hash. Its size is fixed; a shared slot only affects the order.
 SLOTS = 1 << 20
 COUNT_PARTS = 64
+COLUMNS = 4096
 #: A shingle is frequent if its slot counts this many times the mean.
 FREQUENT = 4
 #: Texts and shingles of a block, which one task compares with another block at most.
 BLOCK_TEXTS, BLOCK_SHINGLES = 1_000, 2_000_000
+#: Shingles that two similar texts must share in their extended beginnings.
+SHARED = 20
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -41,17 +47,25 @@ def shingles(text: bytes | None, size: int) -> np.ndarray:
     return np.unique(window_hashes(words, min(size, len(words)))) if len(words) else words
 
 
-def index_keys(own: np.ndarray, counts: np.ndarray, frequent_at: float, percent: int) -> np.ndarray:
-    """Keys under which a set of shingles is filed, given the counts of all slots and the count that makes a shingle frequent.
+def needed(n: np.ndarray | int, percent: int) -> np.ndarray | int:
+    """Shingles that a set of n must share with any set it is alike to."""
+    return -(-percent * n // 100)
 
-    Sets that are alike by ``percent`` or more share a key.
+
+def index_keys(own: np.ndarray, counts: np.ndarray, frequent_at: float, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys under which a set of shingles is filed, and its extended beginning.
+
+    ``counts`` holds the counts of all slots; a shingle is frequent from
+    ``frequent_at`` on. Sets that are alike by ``percent`` or more share a key.
     """
     n = len(own)
     if n < 2:
-        return np.empty(0, np.uint64)  # only an equal set is alike
+        return np.empty(0, np.uint64), own  # only an equal set is alike
     slots = counts[own & np.uint64(SLOTS - 1)]
-    order = np.lexsort((own, slots))[: n - -(-percent * n // 100) + 2]
-    first, frequent = own[order], slots[order] > frequent_at
+    order = np.lexsort((own, slots))[: n - needed(n, percent) + SHARED]
+    beginning = own[order]
+    indexed = slice(0, n - needed(n, percent) + 2)
+    first, frequent = beginning[indexed], slots[order][indexed] > frequent_at
     keys = [mixed(first[~frequent])]
     common = np.sort(first[frequent])
     # Long sets would have too many pairs. Sets near the limit are filed both ways, as a similar one may lie beyond it.
@@ -61,32 +75,48 @@ def index_keys(own: np.ndarray, counts: np.ndarray, frequent_at: float, percent:
         keys.append(mixed(common[a] * _PAIR + common[b]))
     if 100 * n >= percent * longest:
         keys.append(mixed(common))
-    return np.concatenate(keys)
+    return np.concatenate(keys), beginning
 
 
-def links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect all sets which chains of similar sets connect."""
-    sizes = np.array([len(s) for s in sets], np.float64)
-    owner = np.repeat(np.arange(len(sets)), sizes.astype(np.int64))
-    _, shared, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    again = counts[shared] > 1
-    column, owner = (np.cumsum(counts > 1) - 1)[shared[again]], owner[again]
+def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many elements each two of the sets have in common; right for sets of distinct elements."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, element, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    again = counts[element] > 1
+    column, owner = (np.cumsum(counts > 1) - 1)[element[again]], owner[again]
     order = np.argsort(column, kind="stable")
     column, owner = column[order], owner[order]
     common = np.zeros((len(sets), len(sets)), np.float32)
-    for start in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
-        part = slice(*np.searchsorted(column, [start, start + 4096]))
-        present = np.zeros((len(sets), 4096), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        part = slice(*np.searchsorted(column, [start, start + COLUMNS]))
+        present = np.zeros((len(sets), COLUMNS), np.float32)
         present[owner[part], column[part] - start] = 1
         common += present @ present.T
-    alike = 100 * common >= percent * (sizes[:, None] + sizes[None] - common)
-    waiting, found = np.ones(len(sets), bool), []
-    for start in range(len(sets)):
+    return common
+
+
+def may_link(beginnings: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets may be alike, by their sizes and extended beginnings. Never rules out two that are."""
+    least = np.minimum(SHARED, np.maximum.outer(needed(sizes, percent), needed(sizes, percent)))
+    near = 100 * np.minimum.outer(sizes, sizes) >= percent * np.maximum.outer(sizes, sizes)
+    return near & (shared_counts(beginnings) >= least)
+
+
+def alike(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which sets have a Jaccard similarity of ``percent`` hundredths or more."""
+    common, sizes = shared_counts(sets), np.array([len(s) for s in sets])
+    return 100 * common.astype(np.int64) >= percent * (np.add.outer(sizes, sizes) - common.astype(np.int64))
+
+
+def spanning_links(linked: np.ndarray) -> list[tuple[int, int]]:
+    """As few links as connect all that the given ones connect."""
+    waiting, found = np.ones(len(linked), bool), []
+    for start in range(len(linked)):
         reached = [start] if waiting[start] else []
         waiting[start] = False
         while reached:
             at = reached.pop()
-            new = np.flatnonzero(alike[at] & waiting)
+            new = np.flatnonzero(linked[at] & waiting)
             waiting[new] = False
             found += [(at, other) for other in new.tolist()]
             reached += new.tolist()
@@ -132,29 +162,61 @@ def near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text", s
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles(t, size) for t in batch.column("text").to_pylist()]
+            filed = [index_keys(s, counts.value, frequent_at, percent) for s in sets]
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id"), "node": pa.array([_node(s) for s in sets], pa.int64()), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-                "keys": pa.array([index_keys(s, counts.value, frequent_at, percent).view(np.int64) for s in sets], pa.list_(pa.int64()))})
-
-    rows = stored(docs.mapInArrow(read, "doc_id long, node long, n_shingles long, keys array<long>"), "shingle-keys")
-    filed = rows.where("n_shingles > 1").select("node", F.explode("keys").alias("key"))
-    meeting = filed.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("z")).where("a <> z").select("key", "a")
-    groups = connected_components(filed.join(meeting, "key").select("a", F.col("node").alias("b")))
-    groups = stored(groups, "candidate-groups")
+                "keys": pa.array([k.view(np.int64) for k, _ in filed], pa.list_(pa.int64())), "beginning": pa.array([b.tobytes() for _, b in filed], pa.binary())})
 
+    rows = stored(docs.mapInArrow(read, "doc_id long, node long, n_shingles long, keys array<long>, beginning binary"), "shingle-keys")
     firsts = rows.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"))
-    linked = connected_components(_verified(docs, groups.join(firsts, "node"), size, percent))
+    candidates = stored(connected_components(_meetings(rows, percent)), "candidates")
+    linked = connected_components(_verified(docs, candidates.join(firsts, "node"), size, percent))
     named = firsts.join(linked, "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
     component = named.select("node", "root").join(names, "root").select("node", "component_id")
+    rows = rows.select("doc_id", "node", "n_shingles")
     return rows.join(component, "node").select("doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
+def _links_in_blocks(members: DataFrame, rows: int, group: str, data: str, linked: Callable[[list[np.ndarray], np.ndarray], np.ndarray]) -> DataFrame:
+    """Links within the groups of ``members``, a table of about ``rows`` rows.
+
+    Each group is dealt into blocks, and every two blocks are compared once. Small comparisons share a task.
+    """
+    sizes = members.groupBy(group).agg(F.count("*").alias("texts"), F.sum(F.length(data) / 8).alias("elements"))
+    blocks = F.greatest(F.ceil(F.col("texts") / BLOCK_TEXTS), F.ceil(F.col("elements") / BLOCK_SHINGLES))
+    dealt = members.join(sizes.select(group, blocks.alias("blocks")), group).withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    pair = F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other"))
+    dealt = dealt.select(pair.alias("pair"), F.pmod(pair, F.lit(rows // BLOCK_TEXTS + 1)).alias("task"), "node", "n_shingles", F.col(data).alias("data"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("pair")
+        edges = np.flatnonzero(np.diff(table["pair"].to_numpy())) + 1
+        nodes, sizes = table["node"].to_numpy(), table["n_shingles"].to_numpy()
+        sets = [np.frombuffer(value, np.uint64) for value in table["data"].to_pylist()]
+        found = [np.empty((0, 2), np.int64)]
+        for start, stop in itertools.pairwise([0, *edges.tolist(), len(nodes)]):
+            links = spanning_links(linked(sets[start:stop], sizes[start:stop]))
+            found += [nodes[start + np.array(links)]] if links else []
+        a, b = np.concatenate(found).T
+        return pa.table({"a": a, "b": b})
+
+    return dealt.groupBy("task").applyInArrow(compare, "a long, b long")
+
+
+def _meetings(rows: DataFrame, percent: int) -> DataFrame:
+    """Links between texts that share a key and may be alike."""
+    filed = rows.where("n_shingles > 1").select("node", F.explode("keys").alias("key")).distinct()
+    meeting = filed.groupBy("key").agg(F.count("*").alias("texts"), F.bit_xor(F.xxhash64("node")).alias("who")).where("texts > 1")
+    meeting = meeting.groupBy("who", "texts").agg(F.min("key").alias("key")).select("key")  # one key for the same texts
+    own = rows.select("node", "n_shingles", "beginning").dropDuplicates(["node"])
+    members = stored(filed.join(meeting, "key"), "meetings")
+    return _links_in_blocks(members.join(own, "node"), members.count(), "key", "beginning", lambda sets, sizes: may_link(sets, sizes, percent))
+
+
 def _verified(docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
     """Links between the members of candidate groups, by their whole sets."""
-    sizes = members.groupBy("root").agg(F.count("*").alias("texts"), F.sum("n_shingles").alias("shingles"))
-    blocks = F.greatest(F.ceil(F.col("texts") / BLOCK_TEXTS), F.ceil(F.col("shingles") / BLOCK_SHINGLES))
-    placed = members.join(sizes.select("root", blocks.alias("blocks")), "root")
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,18 +226,9 @@ def _verified(docs: DataFrame, members: DataFrame, size: int, percent: int) -> D
     # One text stands for all with its set. Where no row of a set has an id, it is found among the rows without one.
     first = members.select("first_id").distinct()
     wanted = docs.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
-    sets = wanted.select("text").mapInArrow(sets_of, "node long, shingles binary").dropDuplicates(["node"])
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    dealt = placed.join(sets, "node").withColumn("own", own).withColumn("other", other)
-    dealt = dealt.select("root", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "shingles")
-
-    def compare(table: pa.Table) -> pa.Table:
-        nodes = table["node"].to_pylist()
-        found = links([np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()], percent)
-        return pa.table({"a": pa.array([nodes[a] for a, _ in found], pa.int64()), "b": pa.array([nodes[b] for _, b in found], pa.int64())})
+    sets = stored(wanted.select("text").mapInArrow(sets_of, "node long, shingles binary").dropDuplicates(["node"]), "candidate-sets")
 
-    return dealt.groupBy("root", "low", "high").applyInArrow(compare, "a long, b long")
+    return _links_in_blocks(members.join(sets, "node"), sets.count(), "root", "shingles", lambda found, _: alike(found, percent))
 
 
 def _node(own: np.ndarray) -> int:
