@@ -16,6 +16,7 @@ every link between different texts is found and no large group meets in a task.
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -207,11 +208,16 @@ def _links_in_blocks(members: DataFrame, rows: int, group: str, data: str, linke
 
 def _meetings(rows: DataFrame, percent: int) -> DataFrame:
     """Links between texts that share a key and may be alike."""
-    filed = rows.where("n_shingles > 1").select("node", F.explode("keys").alias("key")).distinct()
-    meeting = filed.groupBy("key").agg(F.count("*").alias("texts"), F.bit_xor(F.xxhash64("node")).alias("who")).where("texts > 1")
+    filed = rows.where("n_shingles > 1").select("node", "n_shingles", F.explode("keys").alias("key")).distinct()
+    shared = filed.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("z")).where("a <> z").select("key")
+    # Similar sets are of similar size: their size classes are equal or neighbours.
+    size_class = F.floor(F.log("n_shingles") / (1.001 * math.log(100 / percent)))
+    sized = filed.join(shared, "key").select("node", "key", F.explode(F.array(size_class, size_class + 1)).alias("class"))
+    sized = stored(sized.select("node", F.xxhash64("key", "class").alias("key")), "shared-keys")
+    meeting = sized.groupBy("key").agg(F.count("*").alias("texts"), F.bit_xor(F.xxhash64("node")).alias("who")).where("texts > 1")
     meeting = meeting.groupBy("who", "texts").agg(F.min("key").alias("key")).select("key")  # one key for the same texts
     own = rows.select("node", "n_shingles", "beginning").dropDuplicates(["node"])
-    members = stored(filed.join(meeting, "key"), "meetings")
+    members = stored(sized.join(meeting, "key"), "meetings")
     return _links_in_blocks(members.join(own, "node"), members.count(), "key", "beginning", lambda sets, sizes: may_link(sets, sizes, percent))
 
 
