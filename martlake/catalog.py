@@ -478,6 +478,7 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    shared_dir(spark)
     w = _wh(spark, data_dir)
     return learning.category_demand_forecast(w.stg_order_items, w.stg_orders, w.stg_products)
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,28 +17,22 @@ def category_baskets(items: DataFrame, products: DataFrame) -> DataFrame:
 def category_pair_rules(items: DataFrame, products: DataFrame, min_orders: int = 2) -> DataFrame:
     """Support, confidence and lift of every category pair found together in at least ``min_orders`` baskets.
 
-    Frequent itemsets are mined with parallel FP-growth, which grows
-    conditional trees per item instead of listing every pair of every basket.
+    Each basket lists the pairs of its distinct categories, which are then
+    counted with partial aggregation; the number of pairs of a basket is bounded
+    by the catalogue of categories, not by the number of items.
     """
     baskets = category_baskets(items, products)
-    n = baskets.count()
-    if n == 0:
-        return items.sparkSession.createDataFrame(
-            [], "category_a string, category_b string, orders_both bigint, support double, confidence double, "
-                "lift double")
-    # FP-growth keeps itemsets seen in at least ceil(min_support * n) baskets.
-    miner = FPGrowth(itemsCol="items", minSupport=(min_orders - 0.5) / n, minConfidence=0.0)
-    itemsets = miner.fit(baskets).freqItemsets
-    singles = itemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("category"), F.col("freq").alias("n"))
-    pairs = itemsets.where(F.size("items") == 2).select(
-        F.array_min("items").alias("category_a"), F.array_max("items").alias("category_b"),
-        F.col("freq").alias("orders_both"),
-    )
+    n = baskets.agg(F.count(F.lit(1)).cast("double")).scalar()
+    singles = baskets.select(F.explode("items").alias("category")).groupBy("category").agg(F.count(F.lit(1)).alias("n"))
+    first = baskets.select("items", F.posexplode("items").alias("place", "category_a"))
+    pairs = first.select("category_a", F.explode(F.expr("slice(items, place + 2, size(items))")).alias("category_b"))
+    pairs = pairs.groupBy("category_a", "category_b").agg(F.count(F.lit(1)).alias("orders_both")).where(
+        F.col("orders_both") >= min_orders)
     a = singles.select(F.col("category").alias("category_a"), F.col("n").alias("n_a"))
     b = singles.select(F.col("category").alias("category_b"), F.col("n").alias("n_b"))
-    support = F.col("orders_both") / F.lit(float(n))
+    support = F.col("orders_both") / n
     return pairs.join(a, "category_a").join(b, "category_b").select(
-        "category_a", "category_b", F.col("orders_both").cast("bigint").alias("orders_both"),
-        support.alias("support"), (F.col("orders_both") / F.col("n_a")).alias("confidence"),
-        (support / ((F.col("n_a") / F.lit(float(n))) * (F.col("n_b") / F.lit(float(n))))).alias("lift"),
+        "category_a", "category_b", "orders_both", support.alias("support"),
+        (F.col("orders_both") / F.col("n_a")).alias("confidence"),
+        (support / ((F.col("n_a") / n) * (F.col("n_b") / n))).alias("lift"),
     )

@@ -41,13 +41,9 @@ def dim_date(spark: SparkSession, start: str = DEFAULT_CALENDAR_START, end: str
 
 
 def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Each product with its English category name when one exists.
-
-    The translation table holds one row per category, so its size is bounded
-    by the catalogue's categories, not by the data; it is broadcast.
-    """
+    """Each product with its English category name when one exists."""
     english = categories.select("product_category_name", "product_category_name_english")
-    return products.join(F.broadcast(english), "product_category_name", "left").select(
+    return products.join(english, "product_category_name", "left").select(
         surrogate_key("product_id").alias("product_sk"), "product_id", "product_category_name",
         "product_category_name_english", "product_weight_g", "product_length_cm", "product_height_cm",
         "product_width_cm",

@@ -32,6 +32,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     The reason is the first that applies of 'malformed_json', 'missing_key',
     'bad_event_id' and 'bad_value'.
     """
+    # An object may repeat a key; the last value counts. Spark rejects such objects by default.
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     p = F.try_parse_json(F.col("msg_value"))
     df = messages.withColumn("_p", p)
     p = F.col("_p")
@@ -112,21 +114,21 @@ def event_log(messages: DataFrame) -> DataFrame:
     return to_log_rows(first_copies(valid_events(messages)))
 
 
-def unseen_events(batch: DataFrame, log: DataFrame, broadcast_batch_ids: bool = True) -> DataFrame:
+def unseen_events(batch: DataFrame, log: DataFrame) -> DataFrame:
     """Rows of ``batch`` whose event id is not yet in ``log``.
 
-    The log only grows, so it is never shuffled: its id column is semi-joined
-    against the broadcast ids of the batch, a set bounded by the trigger's
-    batch size, and the few ids seen before are then removed from the batch.
+    The log's id column is semi-joined against the ids of the batch, which
+    Spark broadcasts if they are few, and the ids seen before are then removed
+    from the batch.
     """
     ids = batch.select("event_id")
-    seen = log.select("event_id").join(F.broadcast(ids) if broadcast_batch_ids else ids, "event_id", "left_semi")
+    seen = log.select("event_id").join(ids, "event_id", "left_semi")
     return batch.join(seen, "event_id", "left_anti")
 
 
 def merge_event_log(log: DataFrame, messages: DataFrame, ingested_at: Column | None = None) -> DataFrame:
     """The log plus the first copy of each message event id it has not stored; stored rows never change."""
-    new = unseen_events(first_copies(valid_events(messages)), log, broadcast_batch_ids=False)
+    new = unseen_events(first_copies(valid_events(messages)), log)
     return log.select(*LOG_COLUMNS).unionByName(to_log_rows(new, ingested_at))
 
 

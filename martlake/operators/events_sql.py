@@ -106,7 +106,7 @@ FROM event_log WHERE event_timestamp IS NOT NULL GROUP BY 1, 2, 3""")
 PLACED_VALUE_DAILY_STREAM_SQL = _events("""
 SELECT CAST(event_timestamp AS DATE) AS event_date, count(DISTINCT order_id) AS orders,
        CAST(sum(total_value) AS DECIMAL(28,4)) AS placed_value
-FROM event_log WHERE event_type = 'order_placed' AND event_timestamp IS NOT NULL AND order_id IS NOT NULL
+FROM event_log WHERE event_type = 'order_placed' AND event_timestamp IS NOT NULL
 GROUP BY 1""")
 
 ORDER_STATE_STREAM_SQL = _events("""

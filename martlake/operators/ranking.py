@@ -21,7 +21,7 @@ def rank_desc(df: DataFrame, col: str, out: str = "rank", buckets: int = 1024, a
     cuts_row = df.where(F.col(col).isNotNull()).agg(
         F.percentile_approx(value, [i / buckets for i in range(1, buckets)], accuracy).alias("cuts")
     ).first()
-    splits = [float("-inf"), *sorted(set(cuts_row["cuts"] or [])), float("inf")]
+    splits = [float("-inf"), *sorted(set(cuts_row["cuts"] or [0.0])), float("inf")]  # a table without values has no cuts
     counts = df.groupBy(F.col(col).alias("_val")).agg(F.count(F.lit(1)).alias("_n")).withColumn(
         "_v", F.col("_val").cast("double"))
     counts = Bucketizer(splits=splits, inputCol="_v", outputCol="_b", handleInvalid="keep").transform(counts)

@@ -43,7 +43,8 @@ def read_latest(spark: SparkSession, out_dir: str, keys: list[str], complete: bo
     changes = spark.read.parquet(out_dir)
     if complete:
         last = changes.agg(F.max(BATCH_COL).alias(BATCH_COL))
-        return changes.join(F.broadcast(last), BATCH_COL, "left_semi").drop(BATCH_COL)
+        snapshot = changes.join(F.broadcast(last), BATCH_COL, "left_semi").drop(BATCH_COL)
+        return snapshot.dropDuplicates(keys)  # a batch that was replayed after a crash is stored twice
     values = [c for c in changes.columns if c not in keys and c != BATCH_COL]
     latest = F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v")
     return changes.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
@@ -66,16 +67,16 @@ def daily_distinct_orders_sketch(log: DataFrame, rsd: float = 0.01) -> DataFrame
 
 def placed_value_by_order_day(log: DataFrame) -> DataFrame:
     """Per event date and order: the summed value of its stored placement events."""
-    placed = log.where((F.col("event_type") == "order_placed") & F.col("event_timestamp").isNotNull()
-                       & F.col("order_id").isNotNull())
+    placed = log.where((F.col("event_type") == "order_placed") & F.col("event_timestamp").isNotNull())
     return placed.groupBy(F.to_date("event_timestamp").alias("event_date"), "order_id").agg(
         F.sum("total_value").alias("placed_value")
     )
 
 
 def placed_value_daily(per_order_day: DataFrame) -> DataFrame:
+    """Orders and value per day; events without an order id add their value but no order."""
     return per_order_day.groupBy("event_date").agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("placed_value").cast("decimal(28,4)").alias("placed_value")
+        F.count("order_id").alias("orders"), F.sum("placed_value").cast("decimal(28,4)").alias("placed_value")
     )
 
 
