@@ -194,8 +194,8 @@ def _encoded(codec: BytePairEncoder, texts: pa.Array) -> pa.Array:
 
 
 def _decoded(codec: BytePairEncoder, ids: pa.Array) -> pa.Array:
-    values, offsets = ids.flatten().to_pylist(), np.cumsum([0, *(n or 0 for n in ids.value_lengths().to_pylist())])
-    return pa.array([codec.decode(values[a:b]) for a, b in itertools.pairwise(offsets.tolist())], pa.binary())
+    values, ends = ids.flatten().to_numpy(), np.cumsum(ids.value_lengths().fill_null(0).to_numpy())
+    return pa.array([codec.decode(values[a:b].tolist()) for a, b in itertools.pairwise([0, *ends.tolist()])], pa.binary())
 
 
 def _mapped(df: DataFrame, ranks_path: str, source: str, target: str, kind: T.DataType, convert) -> DataFrame:
