@@ -13,7 +13,7 @@ from __future__ import annotations
 import functools
 import math
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -29,7 +29,8 @@ LEARNED_TOXIC, LEARNED_CLEAN = 2_500, 10_000
 #: Of those, the documents whose tagged words train the field.
 FIELD_DOCUMENTS = 600
 SEGMENT = 128
-REMEMBERED = 500_000
+#: Words that scoring, and learning, remember the features of; they bound the memory.
+REMEMBERED, LEARNED_WORDS = 500_000, 50_000
 WORD = re.compile(r"[^ \t-\r]+")
 EDGE = re.compile(r"^\W+|\W+$")
 TOXIC_AT = 0.3
@@ -49,30 +50,31 @@ def listed_features(texts: list[str], toxic: list[int]) -> dict[str, float]:
     explain toxic documents that have none of those, so that words which merely
     keep toxic company, or fill copies of one toxic text, aren't listed.
     """
-    features = functools.lru_cache(maxsize=REMEMBERED)(word_features)
+    numbers: defaultdict[str, int] = defaultdict(lambda: len(numbers))
+    features = functools.lru_cache(maxsize=LEARNED_WORDS)(lambda word: [numbers[f] for f in word_features(word)])
     # Near copies mostly agree on their smallest hash of three words; one text speaks for all that do.
     smallest = [int(min(window_hashes(word_hashes(text.encode()), 3), default=i)) for i, text in enumerate(texts)]
     apart = dict(zip(smallest, zip(texts, toxic, strict=True), strict=True))
-    found = [(set().union(*map(features, set(WORD.findall(text)))), label) for text, label in apart.values()]
-    strong = _telling(found, STRONG_ODDS)
-    return strong | _telling([(own, label) for own, label in found if strong.keys().isdisjoint(own)], WEAK_ODDS)
-
-
-def _telling(found: list[tuple[set[str], int]], least: float) -> dict[str, float]:
-    """Features with log-odds of at least ``least`` that chance wouldn't give even one of all features."""
-    counts = {0: Counter(), 1: Counter()}
-    for own, label in found:
-        counts[label].update(own)
-    n1 = sum(label for _, label in found)
-    n0, tested, telling = len(found) - n1, len(counts[0] | counts[1]), {}
-    for feature, a in counts[1].items() if n0 else ():
-        b = counts[0][feature]
-        odds = math.log((a + 0.5) / (n1 + 1)) - math.log((b + 0.5) / (n0 + 1))
-        if odds >= least:  # then compare the likelihood with that under the common share of toxic documents
-            surprise = a * math.log(a / (a + b) * (n1 + n0) / n1) + (b * math.log(b / (a + b) * (n1 + n0) / n0) if b else 0)
-            if surprise > math.log(10 * tested):
-                telling[feature] = odds
-    return telling
+    found = [np.fromiter(set().union(*map(features, set(WORD.findall(text)))), np.int32) for text, _ in apart.values()]
+    labels = np.array([label == 1 for _, label in apart.values()], bool)
+    strong = _telling(found, labels, len(numbers), STRONG_ODDS)
+    unexplained = np.array([np.isnan(strong[own]).all() for own in found], bool)
+    weak = _telling([own for own, left in zip(found, unexplained, strict=True) if left], labels[unexplained], len(numbers), WEAK_ODDS)
+    odds = np.where(np.isnan(weak), strong, weak)
+    return {feature: float(odds[i]) for feature, i in numbers.items() if not np.isnan(odds[i])}
+
+
+def _telling(found: list[np.ndarray], toxic: np.ndarray, features: int, least: float) -> np.ndarray:
+    """Per feature, its log-odds if they are at least ``least`` and chance wouldn't give even one such feature; else NaN."""
+    n1, n0 = int(toxic.sum()), int((~toxic).sum())
+    if not (n1 and n0):
+        return np.full(features, np.nan)
+    a, b = (np.bincount(np.concatenate([own for own, t in zip(found, toxic, strict=True) if t == label]), minlength=features) for label in (True, False))
+    odds = np.log((a + 0.5) / (n1 + 1)) - np.log((b + 0.5) / (n0 + 1))
+    both = np.maximum(a + b, 1) / (n1 + n0)  # compare the likelihood with that under the common share of toxic documents
+    surprise = a * np.log(np.maximum(a, 1) / n1 / both) + b * np.log(np.maximum(b, 1) / n0 / both)
+    tested = np.count_nonzero(a + b)
+    return np.where((odds >= least) & (surprise > np.log(10 * max(tested, 1))), odds, np.nan)
 
 
 @dataclass
