@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import base64
 import functools
-import heapq
 import itertools
 import os
+from array import array
 from collections.abc import Callable, Iterable, Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from martlake.llm.words import unused_name
 # no other alternative can match where that one does.
 SPLIT_PATTERN = r""" ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Pre-tokens, and pairs of ids, whose answers a task remembers before it starts afresh; bounds its memory.
+#: Pre-tokens whose ids a task remembers before it starts afresh; bounds its memory.
 REMEMBERED = 500_000
 
 
@@ -95,17 +96,20 @@ class BytePairEncoder:
         self.slot_ids = [ranks[key] for key in self.whole.keys]
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.byte_ids = [ranks[bytes([byte])] for byte in range(256)]
+        #: Id of two joined tokens, by the first one's id << 32 | the second one's.
+        self.joined = {
+            ranks[token[:i]] << 32 | ranks[token[i:]]: rank
+            for token, rank in ranks.items() for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks}
         # White space is the Unicode property here, which leaves out some control characters that \s has in Python.
         self.pattern = pattern.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}")
         self._begin()
 
     def _begin(self) -> None:
-        self._pieces = _Filled(lambda piece: self.encode_piece(piece.encode()))
-        self._joined = _Filled(lambda key: self.ranks.get(self.tokens[key >> 32] + self.tokens[key & 0xFFFFFFFF], -1))
+        self._pieces = _Filled(lambda piece: array("i", self.encode_piece(piece.encode())).tobytes())
         self._split = regex.compile(self.pattern).findall
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k not in ("_pieces", "_joined", "_split")}
+        return {k: v for k, v in self.__dict__.items() if k not in ("_pieces", "_split")}
 
     def __setstate__(self, state: dict) -> None:
         self.__dict__.update(state)
@@ -117,39 +121,38 @@ class BytePairEncoder:
         return (self.slot_ids[slot],) if slot >= 0 else self._merged(piece)
 
     def _merged(self, piece: bytes) -> tuple[int, ...]:
-        joined, n = self._joined, len(piece)
+        joined, n = self.joined.get, len(piece)
         ids = [self.byte_ids[byte] for byte in piece]
         after = list(range(1, n + 1))  # where the next part starts
         before = list(range(-1, n))  # where the part before starts
-        pair = [joined[a << 32 | b] for a, b in itertools.pairwise(ids)]  # id of the part here joined to the next, or -1
+        pair = [joined(a << 32 | b, -1) for a, b in itertools.pairwise(ids)]  # id of the part here joined to the next, or -1
         pair.append(-1)
         heap = [rank * n + i for i, rank in enumerate(pair) if rank >= 0]  # by rank, then by position
-        heapq.heapify(heap)
+        heapify(heap)
         while heap:
-            rank, start = divmod(heapq.heappop(heap), n)
+            rank, start = divmod(heappop(heap), n)
             if pair[start] != rank:
                 continue  # one of the two parts has changed since
             middle = after[start]
             stop = after[start] = after[middle]
             before[stop], pair[middle], ids[middle], ids[start] = start, -1, -1, rank
-            pair[start] = new = joined[rank << 32 | ids[stop]] if stop < n else -1
+            pair[start] = new = joined(rank << 32 | ids[stop], -1) if stop < n else -1
             if new >= 0:
-                heapq.heappush(heap, new * n + start)
+                heappush(heap, new * n + start)
             if start:
                 left = before[start]
-                pair[left] = new = joined[ids[left] << 32 | rank]
+                pair[left] = new = joined(ids[left] << 32 | rank, -1)
                 if new >= 0:
-                    heapq.heappush(heap, new * n + left)
+                    heappush(heap, new * n + left)
         return tuple([i for i in ids if i >= 0])
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of a whole text; none for a null or empty one."""
         if not text:
             return np.empty(0, np.int32)
-        for remembered in (self._pieces, self._joined):
-            if len(remembered) > REMEMBERED:
-                remembered.clear()
-        return np.fromiter(itertools.chain.from_iterable(map(self._pieces.__getitem__, self._split(text))), np.int32)
+        if len(self._pieces) > REMEMBERED:
+            self._pieces.clear()
+        return np.frombuffer(b"".join(map(self._pieces.__getitem__, self._split(text))), np.int32)
 
     def decode(self, ids: Iterable[int]) -> bytes:
         """Bytes that the ids stand for; an id outside the vocabulary is an error."""
