@@ -1,9 +1,10 @@
 """Command-line jobs.
 
-    python -m martlake refresh --landed DIR --root DIR [--run-date YYYY-MM-DD]
+    python -m martlake refresh (--landed DIR | --csv DIR) --root DIR [--run-date YYYY-MM-DD]
     python -m martlake ingest --topic-dir DIR --root DIR
 
-``refresh`` loads the landed tables, builds and publishes every model and runs
+``refresh`` loads the landed tables, from Parquet or from a folder of
+``<table>_dataset.csv`` exports (which has no event topic), builds and publishes every model and runs
 the quality suite; it exits non-zero when a check fails, after publishing.
 ``ingest`` streams the exported topic into the event log once and stops.
 """
@@ -17,6 +18,7 @@ import sys
 from martlake.plans.quality_suite import QualityGateError
 from martlake.plans.refresh import refresh_warehouse
 from martlake.session import build_session
+from martlake.sources.csv_files import read_landed_csv
 from martlake.sources.landed import read_messages, stream_messages
 from martlake.sources.schemas import RAW_TABLES
 from martlake.streaming.ingest import ingest_events
@@ -26,7 +28,9 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="martlake")
     sub = parser.add_subparsers(dest="job", required=True)
     refresh = sub.add_parser("refresh")
-    refresh.add_argument("--landed", required=True)
+    exports = refresh.add_mutually_exclusive_group(required=True)
+    exports.add_argument("--landed")
+    exports.add_argument("--csv")
     refresh.add_argument("--root", required=True)
     refresh.add_argument("--run-date")
     ingest = sub.add_parser("ingest")
@@ -35,11 +39,14 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     spark = build_session()
     if args.job == "refresh":
-        landed = {t: spark.read.parquet(f"{args.landed.rstrip('/')}/{t}.parquet") for t in RAW_TABLES}
+        if args.csv:
+            landed, messages = read_landed_csv(spark, args.csv), None
+        else:
+            landed = {t: spark.read.parquet(f"{args.landed.rstrip('/')}/{t}.parquet") for t in RAW_TABLES}
+            messages = read_messages(spark, args.landed)
         run_date = dt.date.fromisoformat(args.run_date) if args.run_date else None
         try:
-            refresh_warehouse(spark, landed, args.root, messages=read_messages(spark, args.landed),
-                              run_date=run_date).show(50, truncate=False)
+            refresh_warehouse(spark, landed, args.root, messages=messages, run_date=run_date).show(50, truncate=False)
         except QualityGateError as exc:
             print(exc, file=sys.stderr)
             return 1
