@@ -1,11 +1,12 @@
 """Command-line jobs.
 
-    python -m martlake refresh (--landed DIR | --csv DIR) --root DIR [--run-date YYYY-MM-DD]
+    python -m martlake refresh (--landed DIR | --csv DIR) --root DIR [--events DIR] [--run-date YYYY-MM-DD]
     python -m martlake ingest --topic-dir DIR --root DIR
 
 ``refresh`` loads the landed tables, from Parquet or from a folder of
-``<table>_dataset.csv`` exports (which has no event topic), builds and publishes every model and runs
-the quality suite; it exits non-zero when a check fails, after publishing.
+``<table>_dataset.csv`` exports, builds and publishes every model and runs the
+quality suite, also over the events that ``ingest`` has stored in the folder
+``--events``; it exits non-zero when a check fails, after publishing.
 ``ingest`` streams the exported topic into the event log once and stops.
 """
 
@@ -19,9 +20,9 @@ from martlake.plans.quality_suite import QualityGateError
 from martlake.plans.refresh import refresh_warehouse
 from martlake.session import build_session
 from martlake.sources.csv_files import read_landed_csv
-from martlake.sources.landed import read_messages, stream_messages
+from martlake.sources.landed import stream_messages
 from martlake.sources.schemas import RAW_TABLES
-from martlake.streaming.ingest import ingest_events
+from martlake.streaming.ingest import ingest_events, read_event_log
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -32,6 +33,7 @@ def main(argv: list[str] | None = None) -> int:
     exports.add_argument("--landed")
     exports.add_argument("--csv")
     refresh.add_argument("--root", required=True)
+    refresh.add_argument("--events")
     refresh.add_argument("--run-date")
     ingest = sub.add_parser("ingest")
     ingest.add_argument("--topic-dir", required=True)
@@ -40,13 +42,13 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session()
     if args.job == "refresh":
         if args.csv:
-            landed, messages = read_landed_csv(spark, args.csv), None
+            landed = read_landed_csv(spark, args.csv)
         else:
             landed = {t: spark.read.parquet(f"{args.landed.rstrip('/')}/{t}.parquet") for t in RAW_TABLES}
-            messages = read_messages(spark, args.landed)
+        log = read_event_log(spark, f"{args.events.rstrip('/')}/log") if args.events else None
         run_date = dt.date.fromisoformat(args.run_date) if args.run_date else None
         try:
-            refresh_warehouse(spark, landed, args.root, messages=messages, run_date=run_date).show(50, truncate=False)
+            refresh_warehouse(spark, landed, args.root, event_log=log, run_date=run_date).show(50, truncate=False)
         except QualityGateError as exc:
             print(exc, file=sys.stderr)
             return 1

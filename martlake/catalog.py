@@ -199,8 +199,9 @@ def relationship_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole suite, storing each check's failing rows under a fresh audit folder."""
-    audit_dir = new_run_dir(spark, "audit")
-    return run_quality_suite(spark, _checked_models(spark, data_dir), audit_dir)
+    models = _checked_models(spark, data_dir)
+    models["stg_order_events"] = events.stg_order_events(event_ingest(spark, data_dir))
+    return run_quality_suite(spark, models, new_run_dir(spark, "audit"))
 
 
 # Order events
@@ -508,5 +509,5 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     command-line job raises them.
     """
     root = new_run_dir(spark, "warehouse")
-    return refresh.refresh_warehouse(spark, _landed(spark, data_dir), root, messages=_messages(spark, data_dir),
+    return refresh.refresh_warehouse(spark, _landed(spark, data_dir), root, event_log=event_ingest(spark, data_dir),
                                      fail_on_check_failure=False)

@@ -20,7 +20,7 @@ from martlake.functions.calendar import DEFAULT_CALENDAR_END, DEFAULT_CALENDAR_S
 from martlake.operators import events, reports
 from martlake.plans.quality_suite import QualityGateError, failed_checks, run_quality_suite
 from martlake.plans.warehouse import INTERMEDIATE_MODELS, MART_MODELS, STAGING_MODELS, Warehouse
-from martlake.sources.schemas import RAW_COLUMNS, RAW_TABLES, raw_schema
+from martlake.sources.schemas import EVENT_LOG_SCHEMA, RAW_COLUMNS, RAW_TABLES, raw_schema
 from martlake.sources.tables import LOAD_LOG_SCHEMA, EmptyLoadError, TableStore
 
 MODEL_COUNT_SCHEMA = T.StructType([T.StructField("model", T.StringType()), T.StructField("row_count", T.LongType())])
@@ -50,13 +50,12 @@ def load_raw_tables(store: TableStore, landed: dict[str, DataFrame], run_date: d
     """Replace each raw table with its landed rows and log ``(run_date, table_name, row_count)``.
 
     Every attempt is logged, a failed one too. With ``stop_on_failure`` the
-    first failed table raises after its log row is written.
+    first failed table raises after its log row is written. A table that has
+    never been loaded is empty.
     """
-    store.create_layers()
     log_rows = []
     error: Exception | None = None
     for table in RAW_TABLES:
-        store.ensure_table("raw", table, raw_schema(table))
         try:
             n = store.publish("raw", table, as_raw_text(landed[table], table), allow_empty=False)
             log_rows.append((run_date, table, n, "loaded"))
@@ -66,6 +65,8 @@ def load_raw_tables(store: TableStore, landed: dict[str, DataFrame], run_date: d
         except Exception as exc:  # any failed load is logged and keeps the old table
             log_rows.append((run_date, table, None, "failed"))
             error = error or exc
+        if log_rows[-1][-1] == "failed":
+            store.ensure_table("raw", table, raw_schema(table))
         if error is not None and stop_on_failure:
             break
     log = store.append_log("load_log", log_rows, LOAD_LOG_SCHEMA)
@@ -85,7 +86,6 @@ def build_models(store: TableStore, raw: dict[str, DataFrame], calendar_start: s
     table by the levels after it, so shared dimensions and facts are computed once.
     """
     spark = store.spark
-    store.create_layers()
     w = Warehouse(spark, raw, calendar_start, calendar_end, min_month_orders)
     for name in (*STAGING_MODELS, *INTERMEDIATE_MODELS):
         w.model(name).createOrReplaceTempView(name)
@@ -101,10 +101,13 @@ def build_models(store: TableStore, raw: dict[str, DataFrame], calendar_start: s
     return w, spark.createDataFrame(rows, MODEL_COUNT_SCHEMA)
 
 
-def refresh_warehouse(spark: SparkSession, landed: dict[str, DataFrame], root: str, messages: DataFrame | None = None,
+def refresh_warehouse(spark: SparkSession, landed: dict[str, DataFrame], root: str, event_log: DataFrame | None = None,
                       run_date: dt.date | None = None, fail_on_check_failure: bool = True) -> DataFrame:
     """Load, build, check; returns ``(layer, table_name, row_count)`` of every published table.
 
+    ``event_log`` is the log that the event ingest has stored; its checks find
+    nothing if it is left out.
+
     When a check fails, the marts stay published, the outcome is appended to
     ``audit/run_log`` and, with ``fail_on_check_failure``, ``QualityGateError``
     is raised carrying the failed checks.
@@ -115,8 +118,8 @@ def refresh_warehouse(spark: SparkSession, landed: dict[str, DataFrame], root: s
     raw = {t: store.table("raw", t) for t in RAW_TABLES}
     w, marts = build_models(store, raw)
     models = {name: w.model(name) for name in STAGING_MODELS}
-    log = events.event_log(messages) if messages is not None else spark.createDataFrame([], "event_id string")
-    models["stg_order_events"] = events.stg_order_events(log) if messages is not None else log
+    log = event_log if event_log is not None else spark.createDataFrame([], EVENT_LOG_SCHEMA)
+    models["stg_order_events"] = events.stg_order_events(log)
     audit_dir = f"{root}/audit/checks/{run_date.isoformat()}-{uuid.uuid4().hex[:12]}"
     summary = run_quality_suite(spark, models, audit_dir)
     failed = failed_checks(summary)
