@@ -179,17 +179,24 @@ def near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text", s
     return rows.join(component, "node").select("doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
-def _links_in_blocks(members: DataFrame, rows: int, group: str, data: str, linked: Callable[[list[np.ndarray], np.ndarray], np.ndarray]) -> DataFrame:
-    """Links within the groups of ``members``, a table of about ``rows`` rows.
+def _dealt(members: DataFrame, rows: int, group: str, data: str) -> DataFrame:
+    """The members of all groups, with a row for every comparison that they take part in.
 
-    Each group is dealt into blocks, and every two blocks are compared once. Small comparisons share a task.
+    Each group is dealt into blocks, and every two blocks are compared once. Groups of one
+    block share tasks. In larger groups every comparison is a task of its own, so that no
+    task grows with its group. ``members`` has about ``rows`` rows.
     """
     sizes = members.groupBy(group).agg(F.count("*").alias("texts"), F.sum(F.length(data) / 8).alias("elements"))
     blocks = F.greatest(F.ceil(F.col("texts") / BLOCK_TEXTS), F.ceil(F.col("elements") / BLOCK_SHINGLES))
     dealt = members.join(sizes.select(group, blocks.alias("blocks")), group).withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     pair = F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other"))
-    dealt = dealt.select(pair.alias("pair"), F.pmod(pair, F.lit(rows // BLOCK_TEXTS + 1)).alias("task"), "node", "n_shingles", F.col(data).alias("data"))
+    task = F.when(F.col("blocks") > 1, pair).otherwise(F.pmod(pair, F.lit(rows // BLOCK_TEXTS + 1)))
+    return dealt.select(pair.alias("pair"), task.alias("task"), "node", "n_shingles", F.col(data).alias("data"))
+
+
+def _links_in_blocks(members: DataFrame, rows: int, group: str, data: str, linked: Callable[[list[np.ndarray], np.ndarray], np.ndarray]) -> DataFrame:
+    """Links within the groups of ``members``, a table of about ``rows`` rows."""
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("pair")
@@ -203,7 +210,7 @@ def _links_in_blocks(members: DataFrame, rows: int, group: str, data: str, linke
         a, b = np.concatenate(found).T
         return pa.table({"a": a, "b": b})
 
-    return dealt.groupBy("task").applyInArrow(compare, "a long, b long")
+    return _dealt(members, rows, group, data).groupBy("task").applyInArrow(compare, "a long, b long")
 
 
 def _meetings(rows: DataFrame, percent: int) -> DataFrame:

@@ -50,6 +50,18 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark):
         assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == plain_groups(rows, size, percent)
 
 
+def test_tasks_of_the_join_stay_small_in_a_large_group(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 20)
+    rows = [(i, 0 if i < 600 else i // 2, 1, bytes(8)) for i in range(800)]
+    dealt = jaccard_join._dealt(spark.createDataFrame(rows, "node long, root long, n_shingles long, data binary"), len(rows), "root", "data")
+    tasks = {}
+    for row in dealt.collect():
+        tasks.setdefault(row["task"], set()).add(row["node"])
+    assert max(map(len, tasks.values())) <= 80
+    met = {pair for nodes in tasks.values() for pair in itertools.combinations(sorted(nodes), 2)}
+    assert met >= {*itertools.combinations(range(600), 2), *((i, i + 1) for i in range(600, 800, 2))}
+
+
 def test_near_duplicates_of_odd_rows(spark):
     rows = [(i, t) for i, t in enumerate(ODD_TEXTS) if t is None or t.isascii()] + [(90, "same text here"), (None, "same text here"), (95, "same text here"), (95, "same text here")]
     df = documents(spark, [(i, t, i) for i, t in rows], "doc_id long, text string, component_id long")
