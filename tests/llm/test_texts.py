@@ -97,6 +97,15 @@ def test_main_text_drops_marked_parts_and_runs_of_the_host(spark):
     assert len(out) == 7
 
 
+def test_main_text_keeps_prose_that_few_pages_of_a_host_share(spark):
+    menu, quotes = text(12, 1), [text(10, 100 + i) for i in range(31)]
+    prose = [f"{text(30, 200 + i)} {quotes[i]} {text(20, 300 + i)} {quotes[i + 1]}" for i in range(30)]
+    rows = [(i, f"http://a.org/{i}", f"<p>{menu}</p><p>{p}</p>") for i, p in enumerate(prose)]
+    rows += [(30 + i, url, f"<p>{p}</p>") for i, (url, p) in enumerate(zip((None, "no address"), prose, strict=False))]
+    out = main_text.extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in out} == dict(enumerate(prose + prose[:2]))
+
+
 def test_longest_site_rule_wins_and_words_match_whole(spark):
     rules = [url_rules.site_rule(*r) for r in (("net/", "block"), ("example.net/en/", "allow"), ("org/fr", "block"))] + list(url_rules.UNWANTED_HOSTS)
     urls = ["http://A.Example.NET/en/1?q=/x", "x://example.net/de", "http://notexample.net/en/", "http://b.net", "https://w.org/french", "https://w.org/Fr",
