@@ -20,7 +20,7 @@ from martlake.functions.calendar import DEFAULT_CALENDAR_END, DEFAULT_CALENDAR_S
 from martlake.operators import events, reports
 from martlake.plans.quality_suite import QualityGateError, failed_checks, run_quality_suite
 from martlake.plans.warehouse import INTERMEDIATE_MODELS, MART_MODELS, STAGING_MODELS, Warehouse
-from martlake.sources.schemas import EVENT_LOG_SCHEMA, RAW_COLUMNS, RAW_TABLES, raw_schema
+from martlake.sources.schemas import RAW_COLUMNS, RAW_TABLES, raw_schema
 from martlake.sources.tables import LOAD_LOG_SCHEMA, EmptyLoadError, TableStore
 
 MODEL_COUNT_SCHEMA = T.StructType([T.StructField("model", T.StringType()), T.StructField("row_count", T.LongType())])
@@ -105,8 +105,8 @@ def refresh_warehouse(spark: SparkSession, landed: dict[str, DataFrame], root: s
                       run_date: dt.date | None = None, fail_on_check_failure: bool = True) -> DataFrame:
     """Load, build, check; returns ``(layer, table_name, row_count)`` of every published table.
 
-    ``event_log`` is the log that the event ingest has stored; its checks find
-    nothing if it is left out.
+    ``event_log`` is the log that the event ingest has stored; its checks are
+    not run if it is left out.
 
     When a check fails, the marts stay published, the outcome is appended to
     ``audit/run_log`` and, with ``fail_on_check_failure``, ``QualityGateError``
@@ -118,8 +118,8 @@ def refresh_warehouse(spark: SparkSession, landed: dict[str, DataFrame], root: s
     raw = {t: store.table("raw", t) for t in RAW_TABLES}
     w, marts = build_models(store, raw)
     models = {name: w.model(name) for name in STAGING_MODELS}
-    log = event_log if event_log is not None else spark.createDataFrame([], EVENT_LOG_SCHEMA)
-    models["stg_order_events"] = events.stg_order_events(log)
+    if event_log is not None:
+        models["stg_order_events"] = events.stg_order_events(event_log)
     audit_dir = f"{root}/audit/checks/{run_date.isoformat()}-{uuid.uuid4().hex[:12]}"
     summary = run_quality_suite(spark, models, audit_dir)
     failed = failed_checks(summary)
