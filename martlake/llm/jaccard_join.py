@@ -4,7 +4,8 @@ Two similar texts agree on some of their first shingles in any order that all
 texts share. Rare shingles come first in that order, so that few texts meet by
 chance. The index takes a rare shingle by itself. Frequent ones are indexed in
 pairs: each text's beginning is extended by one shingle, after which similar
-texts share two there, and either one of them is rare or both form a pair.
+texts share two there, and either one of them is rare or both form a pair. Long
+texts would have too many pairs, so their frequent shingles are indexed singly.
 
 Texts that meet under a key first compare their beginnings, extended further:
 similar texts must share SHARED shingles there, which sets texts apart that only
