@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from martlake import catalog
 from martlake.plans.warehouse import Warehouse
+from martlake.sources.tables import TableStore
 
 MIN_PER_LABEL = 100
 
@@ -60,6 +61,12 @@ def test_review_sentiment_auc(spark, big_dir):
     _check(*auc(joined), 0.90)
 
 
+@pytest.mark.parametrize("name", ["late_delivery_model", "low_review_model"])
+def test_classifiers_score_after_a_table_was_published(spark, sf_dir, tmp_path, name):
+    TableStore(spark, str(tmp_path)).publish("marts", "numbers", spark.range(3))
+    assert getattr(catalog, name)(spark, sf_dir).count() > 0
+
+
 @pytest.mark.parametrize("name,key", [
     ("delivery_time_model", ["order_id"]), ("customer_segments", ["customer_unique_id"]),
     ("delivery_hub_clusters", ["hub_id"]), ("product_recommendations", ["customer_unique_id", "rank"]),

@@ -68,7 +68,7 @@ def test_small_strata_follow_the_same_rule(spark):
 def test_trees_take_columns_of_many_values(spark):
     rows = spark.range(800).select((F.col("id") % 2).cast("double").alias("label"), F.concat(F.lit("c"), F.col("id") % 200).alias("category"), F.lit(1.0).alias("n"))
     stages = learning._tree_features(["n"], ["category"])
-    model = learning.Pipeline(stages=[*stages, learning.RandomForestClassifier(labelCol="label", numTrees=3, featureSubsetStrategy="all", seed=1)]).fit(rows)
+    model = learning.fit_stored(learning.Pipeline(stages=[*stages, learning.RandomForestClassifier(labelCol="label", numTrees=3, featureSubsetStrategy="all", seed=1)]), rows)
     assert model.transform(rows).where("prediction = label").count() > 700
 
 
