@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.llm import bpe, jaccard_join, language_model, main_text, packing, quality_rules, repeated_passages, toxicity, url_rules
+from martlake.llm import bpe, jaccard_join, language_model, main_text, packing, quality_rules, repeated_passages, sharding, toxicity, url_rules
 
 #: Sites that are blocked or allowed by name, besides the rules for unwanted hosts.
 SITE_RULES = (
@@ -17,6 +17,9 @@ SITE_RULES = (
     url_rules.site_rule("org/fr/", "allow"),
 )
 
+#: Shards that the documents are dealt into.
+SHARDS = 24
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
@@ -100,3 +103,13 @@ def repeated_passage_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of every document by links between sets of three-word shingles that are nine tenths alike."""
     return jaccard_join.near_duplicates(documents(spark, data_dir), size=3, percent=90)
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and place of every document, dealt into 24 shards of nearly equal bytes."""
+    text = F.coalesce("text", F.lit(""))
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    size = F.octet_length(text).cast("long") + 8
+    digests = docs.select("doc_id", size.alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("text_key"))
+    dealt = sharding.shard_documents(digests, SHARDS, text="text_key", size=F.col("size"))
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
