@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.llm import bpe, jaccard_join, language_model, main_text, packing, quality_rules, repeated_passages, sharding, toxicity, url_rules
+from martlake.llm import (
+    bpe, collocations, jaccard_join, language_model, main_text, packing, quality_rules, repeated_passages, sharding, token_alignment, toxicity, url_rules,
+)
 
 #: Sites that are blocked or allowed by name, besides the rules for unwanted hosts.
 SITE_RULES = (
@@ -113,3 +115,15 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     digests = docs.select("doc_id", size.alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("text_key"))
     dealt = sharding.shard_documents(digests, SHARDS, text="text_key", size=F.col("size"))
     return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How byte-level and sentencepiece tokens of every document align, and how usual its links are."""
+    first = token_alignment.BytePairTokens(tokenizer_file("byte_bpe_50k.tiktoken"))
+    second = token_alignment.PieceTokens(tokenizer_file("piece_bpe_32k.model"))
+    return token_alignment.alignment_statistics(documents(spark, data_dir), first, second)
+
+
+def collocated_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(documents(spark, data_dir)).withColumnRenamed("language", "lang")
