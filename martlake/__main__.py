@@ -42,13 +42,14 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session()
     if args.job == "refresh":
         if args.csv:
-            landed = read_landed_csv(spark, args.csv)
+            landed, unexpected = read_landed_csv(spark, args.csv)
         else:
+            unexpected = []
             landed = {t: spark.read.parquet(f"{args.landed.rstrip('/')}/{t}.parquet") for t in RAW_TABLES}
         log = read_event_log(spark, f"{args.events.rstrip('/')}/log") if args.events else None
         run_date = dt.date.fromisoformat(args.run_date) if args.run_date else None
         try:
-            refresh_warehouse(spark, landed, args.root, event_log=log, run_date=run_date).show(50, truncate=False)
+            refresh_warehouse(spark, landed, args.root, event_log=log, run_date=run_date, unexpected=unexpected).show(50, truncate=False)
         except QualityGateError as exc:
             print(exc, file=sys.stderr)
             return 1

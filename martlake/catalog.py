@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.operators import analytics, approximate, baskets, events, learning, quality, reports
+from martlake.operators import analytics, approximate, baskets, comments, events, learning, places, quality, reports
 from martlake.plans import refresh
 from martlake.plans.quality_suite import run_quality_suite
 from martlake.plans.warehouse import STAGING_MODELS, Warehouse
@@ -413,6 +413,21 @@ def category_pair_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.category_pair_rules(w.stg_order_items, w.stg_products)
 
 
+def standard_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return places.standard_locations(w.stg_customers, w.stg_sellers, w.stg_geolocations)
+
+
+def customer_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return places.customer_address_history(w.int_orders, w.stg_customers)
+
+
+def complaint_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return comments.complaint_words(w.stg_reviews, w.stg_order_items, w.stg_products)
+
+
 # Sketches and sampling
 def approx_distinct_buyers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate.approx_distinct_buyers_by_month(_wh(spark, data_dir).mart_orders)

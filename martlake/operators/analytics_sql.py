@@ -220,3 +220,44 @@ FROM pairs, n, single sa, single sb WHERE sa.category = category_a AND sb.catego
 FREQUENT_PRODUCTS_SQL = _q("""
 SELECT product_id, count(*) AS items_estimate FROM stg_order_items WHERE product_id IS NOT NULL
 GROUP BY product_id HAVING count(*) >= 0.005 * (SELECT count(*) FROM stg_order_items)""")
+
+# Accents are taken off for the comparison by DuckDB's own function, which agrees for the letters of place names.
+STANDARD_LOCATIONS_SQL = _q(r"""
+, entities AS (
+  SELECT 'customer' AS entity, customer_id AS entity_id, customer_zip_code_prefix AS zip, customer_city AS own, customer_state AS state FROM stg_customers
+  UNION ALL SELECT 'seller', seller_id, seller_zip_code_prefix, seller_city, seller_state FROM stg_sellers),
+named AS (
+  SELECT geolocation_zip_code_prefix AS zip,
+         nullif(trim(regexp_replace(lower(strip_accents(split_part(geolocation_city, '/', 1))), '[ \t\r\n]+', ' ', 'g')), '') AS city
+  FROM stg_geolocations),
+usual AS (
+  SELECT zip, city FROM (SELECT zip, city, row_number() OVER (PARTITION BY zip ORDER BY count(*) DESC, city) AS place
+                         FROM named WHERE city IS NOT NULL GROUP BY zip, city) WHERE place = 1)
+SELECT entity, entity_id, e.zip AS zip_code_prefix,
+       coalesce(u.city, nullif(trim(regexp_replace(lower(strip_accents(split_part(own, '/', 1))), '[ \t\r\n]+', ' ', 'g')), '')) AS city, state
+FROM entities e LEFT JOIN usual u ON e.zip = u.zip""")
+
+CUSTOMER_ADDRESS_HISTORY_SQL = _q("""
+, seen AS (
+  SELECT DISTINCT o.customer_unique_id AS person, o.customer_id, o.order_purchase_timestamp AS since,
+         c.customer_zip_code_prefix AS zip, c.customer_city AS city, c.customer_state AS state
+  FROM int_orders o JOIN stg_customers c ON o.customer_id = c.customer_id),
+steps AS (
+  SELECT *, row_number() OVER w AS place, lag(zip) OVER w AS before FROM seen WINDOW w AS (PARTITION BY person ORDER BY since, customer_id)),
+moves AS (SELECT * FROM steps WHERE place = 1 OR zip IS DISTINCT FROM before)
+SELECT person AS customer_unique_id, CAST(row_number() OVER w AS INTEGER) AS period, zip AS customer_zip_code_prefix, city AS customer_city,
+       state AS customer_state, since AS valid_from, lead(since) OVER w AS valid_to
+FROM moves WINDOW w AS (PARTITION BY person ORDER BY since, customer_id)""")
+
+COMPLAINT_WORDS_SQL = _q(r"""
+, comments AS (
+  SELECT review_id, order_id, coalesce(min(CAST(review_score AS INTEGER)) <= 2, false) AS negative, min(review_comment_message) AS message
+  FROM order_reviews WHERE review_comment_message IS NOT NULL GROUP BY review_id, order_id),
+filed AS (
+  SELECT DISTINCT c.*, p.product_category_name AS category
+  FROM comments c JOIN stg_order_items i ON c.order_id = i.order_id JOIN stg_products p ON i.product_id = p.product_id),
+totals AS (SELECT category, count(*) FILTER (negative) AS negatives, count(*) FILTER (NOT negative) AS others FROM filed GROUP BY category),
+words AS (SELECT category, negative, unnest(list_distinct(regexp_extract_all(lower(message), '[\p{L}\p{M}]+'))) AS word FROM filed)
+SELECT category AS product_category_name, word, count(*) FILTER (negative) AS negative_comments,
+       count(*) FILTER (negative) / any_value(negatives) AS negative_share, count(*) FILTER (NOT negative) / nullif(any_value(others), 0) AS other_share
+FROM words JOIN totals USING (category) GROUP BY category, word HAVING count(*) FILTER (negative) > 0""")

@@ -178,6 +178,23 @@ def event_order_funnel(log: DataFrame) -> DataFrame:
                             F.coalesce("canceled", F.lit(False)).alias("canceled"), hours.alias("hours_to_ship"))
 
 
+def order_timeline(orders: DataFrame, log: DataFrame) -> DataFrame:
+    """When each order was placed, shipped and delivered, by the order export or else by its stored events.
+
+    Each step's earliest time in the export counts; where the export has none,
+    the earliest event of that type does. Both sides are reduced to a row for
+    each order before they meet, and orders that only one side has are kept.
+    """
+    steps = {"placed_at": "order_purchase_timestamp", "shipped_at": "order_delivered_carrier_date", "delivered_at": "order_delivered_customer_date"}
+    exported = orders.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(*[F.min(c).alias(f"export_{step}") for step, c in steps.items()], F.lit(True).alias("in_export"))
+    streamed = log.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        *[F.min(F.when(F.col("event_type") == kind, F.col("event_timestamp"))).alias(step) for step, kind in zip(steps, LIFECYCLE_TYPES, strict=True)],
+        F.count("*").alias("events"))
+    return exported.join(streamed, "order_id", "full").select(
+        "order_id", *[F.coalesce(f"export_{step}", step).alias(step) for step in steps],
+        F.coalesce("in_export", F.lit(False)).alias("in_export"), F.coalesce("events", F.lit(0)).alias("events"))
+
+
 def order_reference(fct_orders: DataFrame) -> DataFrame:
     """One row per warehouse order with its smallest customer key, value and status."""
     return fct_orders.groupBy("order_id").agg(

@@ -20,7 +20,8 @@ CASES = {
     "top_products_per_category": sql.TOP_PRODUCTS_PER_CATEGORY_SQL, "gmv_rollup": sql.GMV_ROLLUP_SQL,
     "daily_orders_moving_average": sql.DAILY_ORDERS_MOVING_AVERAGE_SQL,
     "monthly_gmv_by_category": sql.MONTHLY_GMV_BY_CATEGORY_SQL, "category_pair_rules": sql.CATEGORY_PAIR_RULES_SQL,
-    "frequent_products": sql.FREQUENT_PRODUCTS_SQL,
+    "frequent_products": sql.FREQUENT_PRODUCTS_SQL, "standard_locations": sql.STANDARD_LOCATIONS_SQL,
+    "customer_address_history": sql.CUSTOMER_ADDRESS_HISTORY_SQL, "complaint_words": sql.COMPLAINT_WORDS_SQL,
 }
 
 
