@@ -157,7 +157,7 @@ def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_items_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     w = _wh(spark, data_dir)
-    return reports.order_items_enriched(w.fct_order_items, w.fct_orders, w.dim_reviews)
+    return reports.order_items_enriched(w.fct_order_items, w.int_orders, w.dim_reviews)
 
 
 # Data quality
@@ -255,7 +255,7 @@ def event_order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    return events.event_lateness(_event_log(spark, data_dir), _messages(spark, data_dir))
+    return events.event_lateness(_messages(spark, data_dir))
 
 
 def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,7 +277,7 @@ def _stream_view(spark: SparkSession, data_dir: str, name: str, build, mode: str
     run = new_run_dir(spark, name)
     log_dir = _ingest(spark, data_dir, run)
     view = build(monitors.stream_event_log(spark, log_dir))
-    monitors.write_changes(view, f"{run}/out", f"{run}/view-checkpoint", mode).awaitTermination()
+    monitors.write_changes(view, f"{run}/out", f"{run}/view-checkpoint", mode, keys=keys if mode == "update" else None).awaitTermination()
     return monitors.read_latest(spark, f"{run}/out", keys, complete=(mode == "complete"))
 
 

@@ -220,14 +220,10 @@ def event_order_reconciliation(log: DataFrame, fct_orders: DataFrame) -> DataFra
     )
 
 
-def event_lateness(log: DataFrame, messages: DataFrame) -> DataFrame:
-    """How late stored events reached the broker, per event type."""
-    stamps = messages.select(
-        F.col("msg_partition").alias("kafka_partition"), F.col("msg_offset").alias("kafka_offset"), "msg_timestamp"
-    ).dropDuplicates(["kafka_partition", "kafka_offset"])
-    joined = log.join(stamps, ["kafka_partition", "kafka_offset"], "left")
+def event_lateness(messages: DataFrame) -> DataFrame:
+    """How late stored events reached the broker, per event type, by the copy of each that is stored."""
     late = F.timestamp_diff("MICROSECOND", F.col("event_timestamp"), F.col("msg_timestamp")) / F.lit(1_000_000.0)
-    return joined.withColumn("_late", late).groupBy("event_type").agg(
+    return first_copies(valid_events(messages)).withColumn("_late", late).groupBy("event_type").agg(
         F.count(F.lit(1)).alias("events"), F.count_if(F.col("_late") > 3600).alias("late_events"),
         F.max("_late").alias("max_lateness_seconds"),
     )

@@ -113,9 +113,9 @@ def payment_mix(fct_order_payments: DataFrame) -> DataFrame:
     )
 
 
-def order_items_enriched(fct_order_items: DataFrame, fct_orders: DataFrame, dim_reviews: DataFrame) -> DataFrame:
+def order_items_enriched(fct_order_items: DataFrame, int_orders: DataFrame, dim_reviews: DataFrame) -> DataFrame:
     """Item fact plus its order's status and mean review score, one row per item fact row."""
-    status = fct_orders.groupBy("order_id").agg(F.min("order_status").alias("order_status"))
+    status = int_orders.groupBy("order_id").agg(F.min("order_status").alias("order_status"))
     scores = review_score_per_order(dim_reviews)
     return fct_order_items.join(status, "order_id", "left").join(scores, "order_id", "left").select(
         *fct_order_items.columns, "order_status", "review_score"

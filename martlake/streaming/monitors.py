@@ -5,7 +5,9 @@ streams read that log as a file stream, so they need no deduplication state of
 their own. Aggregates keyed by time bucket are bounded by the calendar and run
 in complete mode; per-order state runs in update mode and each trigger appends
 only the changed keys, tagged with the batch id, to a result folder, where a
-reader takes the latest row per key.
+reader takes the latest row per key. Now and then the latest rows are published
+as a snapshot, so that a reader needs only that and the changes after it. State
+is kept in RocksDB, on disk, so all keys ever seen need not fit in memory.
 """
 
 from __future__ import annotations
@@ -14,10 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.sources.schemas import EVENT_LOG_SCHEMA
+from martlake.sources.tables import TableStore
 
 BATCH_COL = "_batch"
 LIFECYCLE_PRIORITY = {"order_delivered": 3, "order_shipped": 2, "order_placed": 1}
 EPOCH = "1970-01-01 00:00:00"
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Triggers of an update stream between two snapshots of its result.
+SNAPSHOT_EVERY = 50
 
 
 def stream_event_log(spark: SparkSession, log_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -27,10 +33,19 @@ def stream_event_log(spark: SparkSession, log_dir: str, max_files_per_trigger: i
     return reader.parquet(log_dir)
 
 
-def write_changes(df: DataFrame, out_dir: str, checkpoint_dir: str, output_mode: str, trigger: dict | None = None):
-    """Run a stream whose every trigger appends its output rows, tagged with the batch id, to ``out_dir``."""
+def write_changes(df: DataFrame, out_dir: str, checkpoint_dir: str, output_mode: str, trigger: dict | None = None,
+                  keys: list[str] | None = None, snapshot_every: int = SNAPSHOT_EVERY):
+    """Run a stream whose every trigger appends its output rows, tagged with the batch id, to ``out_dir``.
+
+    With the ``keys`` of an update stream, every ``snapshot_every`` triggers the latest rows are published as a snapshot.
+    """
+    spark = df.sparkSession
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(out_dir)
+        if keys and (batch_id + 1) % snapshot_every == 0:
+            _snapshots(spark, out_dir).publish("views", "latest", _latest_changes(spark, out_dir, keys))
 
     return (
         df.writeStream.outputMode(output_mode).foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
@@ -40,14 +55,28 @@ def write_changes(df: DataFrame, out_dir: str, checkpoint_dir: str, output_mode:
 
 def read_latest(spark: SparkSession, out_dir: str, keys: list[str], complete: bool = False) -> DataFrame:
     """Current result: the last complete snapshot, or the latest row per key of an update stream."""
-    changes = spark.read.parquet(out_dir)
     if complete:
+        changes = spark.read.parquet(out_dir)
         last = changes.agg(F.max(BATCH_COL).alias(BATCH_COL))
         snapshot = changes.join(F.broadcast(last), BATCH_COL, "left_semi").drop(BATCH_COL)
         return snapshot.dropDuplicates(keys)  # a batch that was replayed after a crash is stored twice
+    return _latest_changes(spark, out_dir, keys).drop(BATCH_COL)
+
+
+def _snapshots(spark: SparkSession, out_dir: str) -> TableStore:
+    return TableStore(spark, f"{out_dir.rstrip('/')}-snapshots")
+
+
+def _latest_changes(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
+    """The latest row per key with its batch, from the last snapshot and the changes after it."""
+    changes, snapshots = spark.read.parquet(out_dir), _snapshots(spark, out_dir)
+    if snapshots.current_version("views", "latest"):
+        snapshot = snapshots.table("views", "latest")
+        last = snapshot.agg(F.coalesce(F.max(BATCH_COL), F.lit(-1))).first()[0]
+        changes = changes.where(F.col(BATCH_COL) > last).unionByName(snapshot)  # files of earlier batches are skipped by their statistics
     values = [c for c in changes.columns if c not in keys and c != BATCH_COL]
-    latest = F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v")
-    return changes.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    latest = F.max_by(F.struct(BATCH_COL, *values), F.col(BATCH_COL)).alias("_v")
+    return changes.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in (*values, BATCH_COL)])
 
 
 def hourly_event_counts(log: DataFrame) -> DataFrame:

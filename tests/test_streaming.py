@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 import tempfile
 
 from pyspark.sql import functions as F
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 from martlake.operators import events
 from martlake.sources.landed import read_messages
 from martlake.sources.schemas import MESSAGE_SCHEMA
+from martlake.streaming import monitors
 from martlake.streaming.ingest import ingest_events, read_event_log, read_rejects
+from martlake.streaming.stored_ids import StoredIds
 
 
 def _stream(spark, folder):
@@ -57,3 +60,34 @@ def test_stream_log_equals_batch_log(spark, sf_dir):
     batch = events.event_log(read_messages(spark, sf_dir)).drop("ingested_at")
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
+
+
+def test_a_small_batch_reads_only_the_index_folders_of_its_ids(spark, sf_dir):
+    log = f"{tempfile.mkdtemp(prefix='log-')}/log"
+    stored = events.event_log(read_messages(spark, sf_dir))
+    first, later = stored.where("kafka_partition = 0"), stored.where("kafka_partition > 0")
+    first.write.parquet(log)
+    StoredIds(spark, log, uncovered_files=0).among(first.limit(0)).collect()  # takes the log's files into the index
+    later.write.mode("append").parquet(log)
+    known = [r.event_id for r in first.limit(3).collect()] + [r.event_id for r in later.limit(2).collect()]
+    asked = spark.createDataFrame([(e,) for e in [*known, known[0], EID]], "event_id string")
+    ids = StoredIds(spark, log)
+    found = ids.among(asked)
+    assert sorted(r.event_id for r in found.collect()) == sorted(known)
+    assert len(ids.uncovered()) < len(spark.read.parquet(log).inputFiles())
+    leads = ", ".join(sorted({f"x{e[:2]}" for e in [*known, EID]}))
+    (filters,) = set(re.findall(r"PartitionFilters: \[[^\]]*lead#\d+ IN \(([^)]*)\)", found._jdf.queryExecution().executedPlan().toString()))
+    assert ", ".join(sorted(filters.replace(" ", "").split(","))) == leads
+
+
+def test_a_view_is_read_from_its_last_snapshot_and_later_changes(spark):
+    run = tempfile.mkdtemp(prefix="view-")
+    for i in range(5):  # made-up events: order a changes every time, order b only once
+        rows = [(f"{i}", "a", "order_placed" if i < 4 else "order_shipped", dt.datetime(2018, 1, 1 + i))] + ([("x", "b", "order_placed", dt.datetime(2018, 1, 1))] if i == 1 else [])
+        spark.createDataFrame(rows, "event_id string, order_id string, event_type string, event_timestamp timestamp_ntz").coalesce(1).write.mode("append").parquet(f"{run}/log")
+        view = monitors.order_state_changes(monitors.stream_event_log(spark, f"{run}/log"))
+        monitors.write_changes(view, f"{run}/out", f"{run}/cp", "update", keys=["order_id"], snapshot_every=2).awaitTermination()
+    latest = monitors.read_latest(spark, f"{run}/out", ["order_id"])
+    assert sorted((r.order_id, r.state, r.events_seen) for r in latest.collect()) == [("a", "order_shipped", 5), ("b", "order_placed", 1)]
+    snapshots = monitors._snapshots(spark, f"{run}/out")
+    assert snapshots.table("views", "latest").agg({monitors.BATCH_COL: "max"}).first()[0] == 3
