@@ -212,7 +212,7 @@ def count_candidates(batches: Iterator[pa.RecordBatch], trie: Trie, part: int, p
         return np.concatenate([rows[:3, first], counts[None]])
 
     def counted(rows: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(row.view(np.int64)) for row in rows], ["key", "beginning", "word", "count"])
+        return pa.RecordBatch.from_arrays([pa.array(row.view(np.int64)) for row in rows[1:]], ["beginning", "word", "count"])
 
     for chunk in _chunks(batches):
         for language, texts in chunk.items():
@@ -230,6 +230,13 @@ def count_candidates(batches: Iterator[pa.RecordBatch], trie: Trie, part: int, p
         yield counted(summed())
 
 
+def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Append the keys of phrases that are given by their beginning and last word."""
+    for batch in batches:
+        beginnings, words = (batch.column(c).to_numpy().view(np.uint64) for c in ("beginning", "word"))
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(extended(beginnings, words).view(np.int64))], [*batch.schema.names, "key"])
+
+
 def _part(parts: int) -> Column:
     """The trie that a phrase belongs to; the same as ``shard_of``."""
     return F.shiftrightunsigned(F.shiftrightunsigned("key", 32) * F.lit(parts).cast("long"), 32)
@@ -246,9 +253,10 @@ def longer_phrases(docs: DataFrame, phrases: DataFrame, words: DataFrame, least_
         if not len(own):
             continue
         trie = docs.sparkSession.sparkContext.broadcast(Trie(own.flatten().to_numpy().view(np.uint64).reshape(len(own), -1)))
-        counted = docs.mapInArrow(functools.partial(_count_with, trie, part, parts), "key long, beginning long, word long, count long")
+        counted = docs.mapInArrow(functools.partial(_count_with, trie, part, parts), "beginning long, word long, count long")
         # A candidate is counted by the one trie that holds its beginning, so these counts are whole.
-        counted = stored(counted.groupBy("key", "beginning", "word").agg(F.sum("count").alias("count")).where(F.col("count") >= least_count), "candidates")
+        counted = stored(counted.groupBy("beginning", "word").agg(F.sum("count").alias("count")).where(F.col("count") >= least_count).mapInArrow(
+            with_keys, "beginning long, word long, count long, key long"), "candidates")
         trie.unpersist()
         frequent = counted if frequent is None else frequent.union(counted)
     before = phrases.select(F.col("key").alias("beginning"), "language", "words", F.col("phrase").alias("start"))
