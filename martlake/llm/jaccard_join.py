@@ -2,10 +2,11 @@
 
 Two similar texts agree on some of their first shingles in any order that all
 texts share. Rare shingles come first in that order, so that few texts meet by
-chance. The index takes a rare shingle by itself. Frequent ones are indexed in
-pairs: each text's beginning is extended by one shingle, after which similar
-texts share two there, and either one of them is rare or both form a pair. Long
-texts would have too many pairs, so their frequent shingles are indexed singly.
+chance. The index takes a rare shingle by itself. Frequent ones are dealt into
+classes by hash and indexed in pairs of the same class: each text's beginning is
+extended by one shingle for each class, after which similar texts share one more
+there than there are classes, so either one of them is rare or two form a pair.
+Longer texts have more classes, so that their pairs grow with their length only.
 
 Texts that meet under a key first compare their beginnings, extended further:
 similar texts must share SHARED shingles there, which sets texts apart that only
@@ -64,20 +65,25 @@ def index_keys(own: np.ndarray, counts: np.ndarray, frequent_at: float, percent:
     if n < 2:
         return np.empty(0, np.uint64), own  # only an equal set is alike
     slots = counts[own & np.uint64(SLOTS - 1)]
-    order = np.lexsort((own, slots))[: n - needed(n, percent) + SHARED]
-    beginning = own[order]
-    indexed = slice(0, n - needed(n, percent) + 2)
-    first, frequent = beginning[indexed], slots[order][indexed] > frequent_at
-    keys = [mixed(first[~frequent])]
-    common = np.sort(first[frequent])
-    # Long sets would have too many pairs. Sets near the limit are filed both ways, as a similar one may lie beyond it.
-    longest = 2000 // (100 - percent)
-    if n <= longest:
-        a, b = np.triu_indices(len(common), 1)
-        keys.append(mixed(common[a] * _PAIR + common[b]))
-    if 100 * n >= percent * longest:
-        keys.append(mixed(common))
-    return np.concatenate(keys), beginning
+    order, least = np.lexsort((own, slots)), n - needed(n, percent)
+    keys = []
+    # A similar set may be larger, and reach the next power of two: such sets are filed as if they did, too.
+    for length in {n.bit_length(), (100 * n // percent).bit_length()}:
+        classes = pair_classes(length, percent)
+        indexed = order[: least + 1 + classes]
+        frequent = slots[indexed] > frequent_at
+        keys.append(mixed(own[indexed[~frequent]]))
+        common = np.sort(own[indexed[frequent]])
+        of_class = (common >> np.uint64(32)) % np.uint64(classes)
+        for members in (common[of_class == c] for c in range(classes if len(common) > 1 else 0)):
+            a, b = np.triu_indices(len(members), 1)
+            keys.append(mixed(members[a] * _PAIR + members[b]))
+    return np.unique(np.concatenate(keys)), own[order[: least + SHARED]]
+
+
+def pair_classes(length: int, percent: int) -> int:
+    """Classes for the frequent shingles of sets whose size has ``length`` binary digits: one for about eight shingles of a beginning."""
+    return 1 + ((100 - percent) << length) // 1600
 
 
 def shared_counts(sets: list[np.ndarray]) -> np.ndarray:

@@ -3,6 +3,9 @@
 import itertools
 import random
 
+import numpy as np
+import pytest
+
 from martlake.llm import jaccard_join, repeated_passages
 from martlake.llm.components import connected_components
 from tests.llm.tables import ODD_TEXTS, documents, text, words
@@ -82,3 +85,20 @@ def test_long_passages_are_found_and_later_copies_cut(spark):
     expected = dict(rows) | {5: f"{text(30, 10)} {text(20, 11)}", 9: text(70, 13), 20: f"{text(9, 17)} "}
     assert cut == expected
     assert repeated_passages.repeated_passages(df.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+@pytest.mark.parametrize("frequent_at", [-1.0, 3.0, 9.0])
+def test_similar_sets_of_any_size_share_a_key(percent, frequent_at):
+    deal = np.random.default_rng(percent)
+    counts = deal.integers(0, 8, jaccard_join.SLOTS).astype(np.uint32)
+    for size in [2, 3, 9, 31, 32, 33, 60, 127, 128, 129, 250, 700, 1023, 1030, 4000, 9000]:
+        for _ in range(20):
+            own = np.unique(deal.integers(0, 2**64, size, np.uint64))
+            lost = int(deal.integers(0, (100 - percent) * size // 100 + 1))
+            added = (100 * (size - lost) - percent * size) // percent  # as many as the similarity allows
+            other = np.unique(np.concatenate([deal.permutation(own)[lost:], deal.integers(0, 2**64, added, np.uint64)]))
+            keys, _ = jaccard_join.index_keys(own, counts, frequent_at, percent)
+            assert len(keys) < 40 + 4 * size
+            if lost or added:
+                assert len(np.intersect1d(keys, jaccard_join.index_keys(other, counts, frequent_at, percent)[0]))
