@@ -2,8 +2,10 @@
 
 import math
 import re
+import time
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from martlake.llm import fingerprints, language_model, main_text, quality_rules, toxicity, url_rules
@@ -106,6 +108,24 @@ def test_main_text_keeps_prose_that_few_pages_of_a_host_share(spark):
     assert {r["page_id"]: r["text"] for r in out} == dict(enumerate(prose + prose[:2]))
 
 
+def test_class_names_never_remove_an_article():
+    kept = ["<article class='post no-sidebar'>{}</article>", "<div class='content has-sidebar'><article>{}</article></div>", "<div id='header-layout'>menu<main>{}</main>menu</div>",
+            "<article class=post><header>{}</header></article><aside>x</aside>", "<body class='search'><article>{}</article>"]
+    assert [main_text.page_text(page.format("a b"))[0] for page in kept] == ["a b"] * len(kept)
+    others = ["<div class='comments'><article>x</article></div>", "<article class='comment'>x</article>", "<nav><article>x</article></nav>", "<div class='main-sidebar'>x</div>"]
+    assert [main_text.page_text(page) for page in others] == [("", "")] * len(others)
+    body = text(60, 1)
+    assert main_text.page_text(f"<div>{body}</div><article>read more</article><p>end</p>") == ("", f"{body} read more end")
+
+
+@pytest.mark.parametrize("part", ["<a ", "</ ", "<! ", "<script ", "<a '", "<!-- ", "<div>", "<div></ul>", "</div>"])
+def test_broken_pages_are_read_in_linear_time(part):
+    start = time.process_time()
+    main_text.page_text(part * (1_000_000 // len(part)))
+    main_text.page_text("<div>" * 100_000 + "</ul>" * 100_000)
+    assert time.process_time() - start < 5
+
+
 def test_longest_site_rule_wins_and_words_match_whole(spark):
     rules = [url_rules.site_rule(*r) for r in (("net/", "block"), ("example.net/en/", "allow"), ("org/fr", "block"))] + list(url_rules.UNWANTED_HOSTS)
     urls = ["http://A.Example.NET/en/1?q=/x", "x://example.net/de", "http://notexample.net/en/", "http://b.net", "https://w.org/french", "https://w.org/Fr",
