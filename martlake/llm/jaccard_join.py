@@ -11,8 +11,9 @@ Longer texts have more classes, so that their pairs grow with their length only.
 Texts that meet under a key first compare their beginnings, extended further:
 similar texts must share SHARED shingles there, which sets texts apart that only
 have a passage in common. Those that pass form candidate groups, in which whole
-shingle sets are compared. Both comparisons run on blocks of bounded size, so
-every link between different texts is found and no large group meets in a task.
+shingle sets are compared. Both comparisons run on blocks of bounded size, so no
+large group meets in a task. Texts that are already connected aren't compared
+again, and all others are, so the groups are those of a comparison of all pairs.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -39,6 +40,8 @@ COLUMNS = 4096
 FREQUENT = 4
 #: Texts and shingles of a block, which one task compares with another block at most.
 BLOCK_TEXTS, BLOCK_SHINGLES = 1_000, 2_000_000
+#: Texts of a block for each pivot that they are compared with.
+PIVOT_SHARE = 50
 #: Shingles that two similar texts must share in their extended beginnings.
 SHARED = 20
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
@@ -177,8 +180,8 @@ def near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text", s
 
     rows = stored(docs.mapInArrow(read, "doc_id long, node long, n_shingles long, keys array<long>, beginning binary"), "shingle-keys")
     firsts = rows.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"))
-    candidates = stored(connected_components(_meetings(rows, percent)), "candidates")
-    linked = connected_components(_verified(docs, candidates.join(firsts, "node"), size, percent))
+    candidates = stored(_candidates(rows, percent), "candidates")
+    linked = _verified(docs, candidates.join(firsts, "node"), size, percent)
     named = firsts.join(linked, "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
     component = named.select("node", "root").join(names, "root").select("node", "component_id")
@@ -186,24 +189,65 @@ def near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text", s
     return rows.join(component, "node").select("doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
-def _dealt(members: DataFrame, rows: int, group: str, data: str) -> DataFrame:
-    """The members of all groups, with a row for every comparison that they take part in.
+def _blocks(texts: Column, elements: Column) -> Column:
+    """Blocks that hold so many texts with so many shingles."""
+    return F.greatest(F.ceil(texts / BLOCK_TEXTS), F.ceil(elements / BLOCK_SHINGLES))
 
-    Each group is dealt into blocks, and every two blocks are compared once. Groups of one
-    block share tasks. In larger groups every comparison is a task of its own, so that no
-    task grows with its group. ``members`` has about ``rows`` rows.
-    """
-    sizes = members.groupBy(group).agg(F.count("*").alias("texts"), F.sum(F.length(data) / 8).alias("elements"))
-    blocks = F.greatest(F.ceil(F.col("texts") / BLOCK_TEXTS), F.ceil(F.col("elements") / BLOCK_SHINGLES))
-    dealt = members.join(sizes.select(group, blocks.alias("blocks")), group).withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    pair = F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other"))
+
+def _in_own_block(members: DataFrame, large: DataFrame, rows: int) -> DataFrame:
+    """Every member once, to be compared with the others of its block. Groups of one block share tasks."""
+    dealt = members.join(large, "group", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    pair = F.xxhash64("group", F.pmod(F.xxhash64("node"), F.col("blocks")))
     task = F.when(F.col("blocks") > 1, pair).otherwise(F.pmod(pair, F.lit(rows // BLOCK_TEXTS + 1)))
-    return dealt.select(pair.alias("pair"), task.alias("task"), "node", "n_shingles", F.col(data).alias("data"))
+    return dealt.select(pair.alias("pair"), task.alias("task"), "node", "n_shingles", "data")
 
 
-def _links_in_blocks(members: DataFrame, rows: int, group: str, data: str, linked: Callable[[list[np.ndarray], np.ndarray], np.ndarray]) -> DataFrame:
-    """Links within the groups of ``members``, a table of about ``rows`` rows."""
+def _with_pivots(members: DataFrame, large: DataFrame, links: DataFrame) -> DataFrame:
+    """Every member of the large groups, to be compared with the pivots of its group.
+
+    Pivots are the members with most links so far, such as the original of many edited
+    copies. A block receives one for every PIVOT_SHARE texts of its own, and one at least.
+    """
+    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
+    ranked = members.select("group", "node").join(large, "group").join(degrees, "node")
+    place = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("degree"), "node"))
+    most = BLOCK_TEXTS // PIVOT_SHARE + 1
+    pivots = ranked.withColumn("place", place).where(F.col("place") <= most).where(F.col("place") <= F.ceil(F.col("texts") / F.col("blocks") / PIVOT_SHARE))
+    dealt = members.join(large, "group").join(pivots.select("group", "node", "place"), ["group", "node"], "left")
+    every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    own = F.array(F.pmod(F.xxhash64("node"), F.col("blocks")))
+    dealt = dealt.withColumn("block", F.explode(F.when(F.col("place").isNotNull(), every).otherwise(own)))
+    pair = F.xxhash64("group", "block")
+    return dealt.select(pair.alias("pair"), pair.alias("task"), "node", "n_shingles", "data")
+
+
+def _still_apart(members: DataFrame, large: DataFrame, components: DataFrame) -> DataFrame:
+    """Members of large groups with a row for every comparison that could still join two components.
+
+    Members of a group's largest component need no comparison with each other, so they only
+    meet the blocks of the rest. A group that is one component has no rows.
+    """
+    known = members.join(large.select("group"), "group").join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    parts = known.groupBy("group", "root").agg(F.count("*").alias("texts"), F.sum(F.length("data") / 8).alias("elements"))
+    main = F.max(F.struct("texts", "elements", "root"))
+    parts = parts.groupBy("group").agg(F.sum("texts").alias("texts"), F.sum("elements").alias("elements"), main.alias("main")).where("texts > main.texts")
+    rest = _blocks(F.col("texts") - F.col("main.texts"), F.col("elements") - F.col("main.elements"))
+    parts = parts.select("group", F.col("main.root").alias("main"), _blocks(F.col("main.texts"), F.col("main.elements")).alias("first"), rest.alias("rest"))
+    in_main, place = F.col("root") == F.col("main"), F.xxhash64("node")
+    own = F.when(in_main, F.pmod(place, F.col("first"))).otherwise(F.col("first") + F.pmod(place, F.col("rest")))
+    others = F.sequence(F.when(in_main, F.col("first")).otherwise(F.lit(0)), F.col("first") + F.col("rest") - 1)
+    dealt = known.join(parts, "group").withColumn("own", own).withColumn("other", F.explode(others))
+    pair = F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other"))
+    return dealt.select(pair.alias("pair"), pair.alias("task"), "node", "n_shingles", "data")
+
+
+def _joined_in_groups(members: DataFrame, rows: int, group: str, data: str, linked: Callable[[list[np.ndarray], np.ndarray], np.ndarray]) -> DataFrame:
+    """Components of the links within the groups of ``members``, a table of about ``rows`` rows.
+
+    Groups of more than one block are compared in three steps: within blocks, with a few
+    pivots, and at last whatever these links left apart. So the rows compared for a group
+    of near copies grow with its size, and still no link between components is missed.
+    """
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("pair")
@@ -217,11 +261,23 @@ def _links_in_blocks(members: DataFrame, rows: int, group: str, data: str, linke
         a, b = np.concatenate(found).T
         return pa.table({"a": a, "b": b})
 
-    return _dealt(members, rows, group, data).groupBy("task").applyInArrow(compare, "a long, b long")
+    def links_of(dealt: DataFrame) -> DataFrame:
+        return stored(dealt.groupBy("task").applyInArrow(compare, "a long, b long"), "links")
+
+    members = members.select(F.col(group).alias("group"), "node", "n_shingles", F.col(data).alias("data"))
+    sizes = members.groupBy("group").agg(F.count("*").alias("texts"), F.sum(F.length("data") / 8).alias("elements"))
+    large = stored(sizes.select("group", "texts", _blocks(F.col("texts"), F.col("elements")).alias("blocks")).where("blocks > 1"), "large-groups")
+    links = links_of(_in_own_block(members, large, rows))
+    if large.isEmpty():
+        return connected_components(links)
+    links = links.union(links_of(_with_pivots(members, large, links)))
+    components = connected_components(links)
+    rest = links_of(_still_apart(members, large, components))
+    return components if rest.isEmpty() else connected_components(components.select(F.col("node").alias("a"), F.col("root").alias("b")).union(rest))
 
 
-def _meetings(rows: DataFrame, percent: int) -> DataFrame:
-    """Links between texts that share a key and may be alike."""
+def _candidates(rows: DataFrame, percent: int) -> DataFrame:
+    """Groups of texts that are connected by sharing a key and maybe being alike."""
     filed = rows.where("n_shingles > 1").select("node", "n_shingles", F.explode("keys").alias("key")).distinct()
     shared = filed.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("z")).where("a <> z").select("key")
     # Similar sets are of similar size: their size classes are equal or neighbours.
@@ -232,11 +288,11 @@ def _meetings(rows: DataFrame, percent: int) -> DataFrame:
     meeting = meeting.groupBy("who", "texts").agg(F.min("key").alias("key")).select("key")  # one key for the same texts
     own = rows.select("node", "n_shingles", "beginning").dropDuplicates(["node"])
     members = stored(sized.join(meeting, "key"), "meetings")
-    return _links_in_blocks(members.join(own, "node"), members.count(), "key", "beginning", lambda sets, sizes: may_link(sets, sizes, percent))
+    return _joined_in_groups(members.join(own, "node"), members.count(), "key", "beginning", lambda sets, sizes: may_link(sets, sizes, percent))
 
 
 def _verified(docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links between the members of candidate groups, by their whole sets."""
+    """Groups of texts that are alike by their whole sets, within the candidate groups."""
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -248,7 +304,7 @@ def _verified(docs: DataFrame, members: DataFrame, size: int, percent: int) -> D
     wanted = docs.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
     sets = stored(wanted.select("text").mapInArrow(sets_of, "node long, shingles binary").dropDuplicates(["node"]), "candidate-sets")
 
-    return _links_in_blocks(members.join(sets, "node"), sets.count(), "root", "shingles", lambda found, _: alike(found, percent))
+    return _joined_in_groups(members.join(sets, "node"), sets.count(), "root", "shingles", lambda found, _: alike(found, percent))
 
 
 def _node(own: np.ndarray) -> int:

@@ -53,16 +53,37 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark):
         assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == plain_groups(rows, size, percent)
 
 
-def test_tasks_of_the_join_stay_small_in_a_large_group(spark, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 20)
-    rows = [(i, 0 if i < 600 else i // 2, 1, bytes(8)) for i in range(800)]
-    dealt = jaccard_join._dealt(spark.createDataFrame(rows, "node long, root long, n_shingles long, data binary"), len(rows), "root", "data")
-    tasks = {}
-    for row in dealt.collect():
-        tasks.setdefault(row["task"], set()).add(row["node"])
-    assert max(map(len, tasks.values())) <= 80
-    met = {pair for nodes in tasks.values() for pair in itertools.combinations(sorted(nodes), 2)}
-    assert met >= {*itertools.combinations(range(600), 2), *((i, i + 1) for i in range(600, 800, 2))}
+def test_groups_of_many_blocks_equal_a_comparison_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 12)
+    base, other = words(120, 1), words(120, 4)
+    hub = [" ".join(base), *(edited(base, 2, i) for i in range(60))]  # alike to the original, mostly not to each other
+    chain = [" ".join(words(3 * i, 5)[-3 * i :] + other[3 * i :]) for i in range(30)]
+    mixed = [" ".join(base[:60] + words(60, 10 + i % 9)[:59] + [f"own{i}"]) for i in range(70)]  # nine groups with half a text in common
+    rows = list(enumerate(hub + chain + mixed))
+    random.Random(3).shuffle(rows)
+    for size, percent in ((3, 90), (5, 80)):
+        found = jaccard_join.near_duplicates(documents(spark, rows), size=size, percent=percent).collect()
+        assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == plain_groups(rows, size, percent)
+
+
+@pytest.mark.parametrize("original", [True, False])
+def test_comparisons_grow_with_a_group_of_near_copies(spark, monkeypatch, original):
+    """Copies that are alike to their original only, or all to each other."""
+    monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 100)
+    tasks, deal = [], np.random.default_rng(1)
+    for step in ("_in_own_block", "_with_pivots", "_still_apart"):
+        def watched(*given, plain=getattr(jaccard_join, step)):
+            dealt = plain(*given)
+            tasks.append([r["count"] for r in dealt.groupBy("task").count().collect()])
+            return dealt
+        monkeypatch.setattr(jaccard_join, step, watched)
+    base, lost = np.arange(1000, dtype=np.uint64), 80 if original else 20
+    sets = [base, *(np.sort(deal.permutation(base)[lost:]) for _ in range(1999))]
+    rows = [(i, 0, len(own), own.tobytes()) for i, own in enumerate(sets)]
+    members = spark.createDataFrame(rows, "node long, root long, n_shingles long, data binary")
+    found = jaccard_join._joined_in_groups(members, len(rows), "root", "data", lambda s, _: jaccard_join.alike(s, 90))
+    assert {r["node"]: r["root"] for r in found.collect()} == dict.fromkeys(range(2000), 0)
+    assert max(map(max, filter(None, tasks))) <= 200 and sum(map(sum, tasks)) <= 3 * len(rows)
 
 
 def test_near_duplicates_of_odd_rows(spark):
