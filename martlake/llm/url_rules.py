@@ -35,10 +35,14 @@ class UrlRule:
 
 
 def site_rule(site: str, verdict: str) -> UrlRule:
-    """Rule for a ``host/path`` prefix: fits the host and its subdomains; longer rules win over shorter ones."""
+    """Rule for a ``host/path`` prefix: fits the host and its subdomains; longer rules win over shorter ones.
+
+    Capital letters count in the path, not in the host.
+    """
     host, _, path = site.partition("/")
+    host = host.lower()
     # The last piece of a path may be the beginning of a longer word, so it isn't a whole token.
-    whole = re.findall(TOKEN, host) + re.findall(TOKEN + r"(?=[^a-z0-9])", path)
+    whole = re.findall(TOKEN, host) + re.findall(TOKEN + r"(?=[^a-z0-9])", path.lower())
     return UrlRule(site, rf"(?:[^/]*\.)?{re.escape(host)}/{re.escape(path)}", tuple(whole), verdict, len(site))
 
 

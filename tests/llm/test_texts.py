@@ -1,6 +1,7 @@
 """Operators that judge or measure one text at a time."""
 
 import math
+import random
 import re
 import time
 from collections import Counter
@@ -136,3 +137,20 @@ def test_longest_site_rule_wins_and_words_match_whole(spark):
         ("a.example.net", "/en/1", "example.net/en/", "allow"), ("example.net", "/de", "net/", "block"), ("notexample.net", "/en/", "net/", "block"),
         ("b.net", "", None, "allow"), ("w.org", "/french", "org/fr", "block"), ("w.org", "/Fr", None, "allow"), ("free-bets.example.com", "/", None, "block"),
         ("alphabets.com", "/", None, "allow"), ("", "", None, "allow"), ("", "", None, "allow"), ("casino.example.com:80", "", None, "block")]
+
+
+def test_url_rules_equal_a_run_of_every_rule_on_every_address(spark):
+    deal = random.Random(5)
+    name = lambda: "".join(deal.choices("abX1", k=deal.randint(1, 3)))
+    sites = {f"{name()}.{name()}/{deal.choice(['', name(), name() + '/', name() + '/' + name()])}" for _ in range(3000)} | {"a.com/Xen/"}
+    rules = [url_rules.site_rule(site, deal.choice(["allow", "block"])) for site in sorted(sites)]
+    urls = ["http://a.com/Xen/1", "http://a.com/xen/1", *(f"http://{name()}.{name()}.{name()}/{name()}/{name()}" for _ in range(400))]
+    found = url_rules.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id int, url string"), rules).orderBy("page_id").collect()
+    expected = []
+    for url in urls:
+        host, _, path = url.removeprefix("http://").partition("/")
+        fits = [r for r in rules for h, _, p in [r.name.partition("/")] if f".{host.lower()}".endswith(f".{h.lower()}") and path.startswith(p)]
+        best = max(fits, key=lambda r: (len(r.name), r.name), default=None)
+        expected.append((best.name, best.verdict) if best else (None, "allow"))
+    assert [(r["rule"], r["verdict"]) for r in found] == expected
+    assert expected[0][0] == "a.com/Xen/" and expected[1][0] is None and len({e[0] for e in expected}) > 50
