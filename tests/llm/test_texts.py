@@ -42,6 +42,34 @@ def test_ablations_count_what_only_one_rule_rejects(spark):
     assert found["few_words"][0] == 3 and found["capital_letters"] == (1, 0) and set(found) == set(quality_rules.POLICIES["v1"])
 
 
+def placed_likeness(a: list[int], b: list[int]) -> float:
+    """The likeness of two fingerprints, worked out plainly."""
+    distinct_a, distinct_b = list(dict.fromkeys(a)), list(dict.fromkeys(b))
+    union = len({*a, *b}) + abs(len(a) - len(distinct_a) - len(b) + len(distinct_b))
+    common_a, common_b = [x for x in distinct_a if x in b], [x for x in distinct_b if x in a]
+    cell = lambda anchors, x: anchors.index(x) * fingerprints.CELLS // len(anchors)
+    near = sum(abs(cell(common_a, x) - cell(common_b, x)) <= 1 for x in common_a)
+    return (len(common_a) + near) / (2 * union) if union else 1.0
+
+
+def test_likeness_heeds_where_anchors_stand(spark):
+    first, second, other = text(300, 21), text(300, 22), text(60, 23)
+    whole = f"{first} {second}"
+    pairs = {
+        "equal": (whole, whole), "equal with repeats": (f"{first} {first}", f"{first} {first}"), "swapped": (whole, f"{second} {first}"),
+        "twice": (whole, f"{whole} {whole}"), "inserted": (whole, f"{first} {other} {second}"), "apart": (first, second),
+        "empty": ("", None), "one empty": (whole, ""), "short": ("a b", "a b"), "cut": (whole, first)}
+    rows = spark.createDataFrame([(name, *pair) for name, pair in pairs.items()], "name string, a string, b string")
+    rows = rows.select("name", fingerprints.fingerprint(F.col("a")).alias("a"), fingerprints.fingerprint(F.col("b")).alias("b"))
+    near = {}
+    for row in rows.withColumn("near", fingerprints.likeness(F.col("a"), F.col("b"))).collect():
+        near[row["name"]] = row["near"]
+        assert row["near"] == pytest.approx(placed_likeness(row["a"], row["b"])), row["name"]
+    assert near["equal"] == near["equal with repeats"] == near["empty"] == near["short"] == 1
+    assert near["one empty"] == near["apart"] == 0
+    assert near["inserted"] > 0.85 and 0.4 < near["swapped"] < 0.6 and 0.4 < near["twice"] < 0.6 and 0.4 < near["cut"] < 0.6
+
+
 def test_fingerprints_follow_unchanged_text(spark):
     body = text(300, 7)
     texts = [body, body, f"{text(40, 8)} {body}", text(300, 9), *ODD_TEXTS]
