@@ -301,6 +301,11 @@ def order_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stream_view(spark, data_dir, "order-state", monitors.order_state_changes, "update", ["order_id"])
 
 
+def order_backlog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    states = _stream_view(spark, data_dir, "order-backlog", monitors.order_states_by_arrival, "update", ["order_id", "known_on"])
+    return monitors.order_backlog(states)
+
+
 def shipped_not_delivered_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     state = _stream_view(spark, data_dir, "shipping-state", monitors.shipping_state, "update", ["order_id"])
     return monitors.shipped_not_delivered(state)

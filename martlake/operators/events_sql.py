@@ -117,6 +117,17 @@ SELECT order_id, state, last_event_at, events_seen FROM (
            event_id) AS rn
   FROM event_log WHERE order_id IS NOT NULL) WHERE rn = 1""")
 
+ORDER_BACKLOG_STREAM_SQL = _events("""
+, days AS (
+  SELECT CAST(unnest(generate_series(min(CAST(msg_timestamp AS DATE)), max(CAST(msg_timestamp AS DATE)), INTERVAL 1 DAY)) AS DATE) AS day FROM event_log)
+SELECT day, state, count(*) AS orders FROM (
+  SELECT day, event_type AS state,
+         row_number() OVER (PARTITION BY day, order_id ORDER BY event_timestamp DESC NULLS LAST,
+           CASE event_type WHEN 'order_delivered' THEN 3 WHEN 'order_shipped' THEN 2 WHEN 'order_placed' THEN 1 ELSE 0 END DESC,
+           event_id) AS rn
+  FROM days JOIN event_log ON CAST(msg_timestamp AS DATE) <= day WHERE order_id IS NOT NULL) WHERE rn = 1
+GROUP BY day, state""")
+
 SHIPPED_NOT_DELIVERED_ALERTS_SQL = _events("""
 , per_order AS (
   SELECT order_id, min(event_timestamp) FILTER (WHERE event_type = 'order_shipped') AS shipped_at,

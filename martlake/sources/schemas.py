@@ -67,3 +67,6 @@ EVENT_LOG_SCHEMA = T.StructType([
     T.StructField("kafka_offset", T.LongType(), True),
     T.StructField("kafka_partition", T.IntegerType(), True),
 ])
+
+#: The log's files also hold when the broker got an event; only views that ask what was known when read it.
+ARRIVED_EVENT_SCHEMA = T.StructType([*EVENT_LOG_SCHEMA.fields, T.StructField("msg_timestamp", T.TimestampNTZType(), True)])

@@ -12,10 +12,10 @@ is kept in RocksDB, on disk, so all keys ever seen need not fit in memory.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martlake.sources.schemas import EVENT_LOG_SCHEMA
+from martlake.sources.schemas import ARRIVED_EVENT_SCHEMA
 from martlake.sources.tables import TableStore
 
 BATCH_COL = "_batch"
@@ -27,7 +27,7 @@ SNAPSHOT_EVERY = 50
 
 
 def stream_event_log(spark: SparkSession, log_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(EVENT_LOG_SCHEMA)
+    reader = spark.readStream.schema(ARRIVED_EVENT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(log_dir)
@@ -116,12 +116,11 @@ def _priority(event_type: Column) -> Column:
     return expr
 
 
-def order_state_changes(log: DataFrame) -> DataFrame:
-    """Per order: the event that defines its current state, and how many events it has.
+def _defining_event() -> Column:
+    """The event that defines an order's state, as the minimum of one sortable struct.
 
     The latest event time wins (NULL times last), then delivered over shipped
-    over placed over other types, then the smallest event id; expressed as the
-    minimum of one sortable struct, so the state per order is a single row.
+    over placed over other types, then the smallest event id.
     """
     micros = F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col("event_timestamp"))
     rank = F.struct(
@@ -129,12 +128,47 @@ def order_state_changes(log: DataFrame) -> DataFrame:
         (-_priority(F.col("event_type"))).alias("neg_priority"), F.col("event_id"), F.col("event_type"),
         F.col("event_timestamp"),
     )
+    return F.min(rank)
+
+
+def order_state_changes(log: DataFrame) -> DataFrame:
+    """Per order: the event that defines its current state, and how many events it has; the state per order is a single row."""
     return log.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
-        F.min(rank).alias("_s"), F.count(F.lit(1)).alias("events_seen")
+        _defining_event().alias("_s"), F.count(F.lit(1)).alias("events_seen")
     ).select("order_id", F.col("_s.event_type").alias("state"), F.col("_s.event_timestamp").alias("last_event_at"),
              "events_seen")
 
 
+def order_states_by_arrival(log: DataFrame) -> DataFrame:
+    """Per order and day: of the events that reached the broker on that day, the one that defines the order's state.
+
+    Events without an order id share one row a day, which tells that the day had events.
+    """
+    return log.groupBy("order_id", F.to_date("msg_timestamp").alias("known_on")).agg(_defining_event().alias("event"))
+
+
+def order_backlog(states: DataFrame) -> DataFrame:
+    """Orders in each state at the end of every day, by what was known on that day.
+
+    An order counts one less in the state that it leaves and one more in the
+    state that it enters; running sums of these moves give every day's orders.
+    Only the moves of a day and state are summed over the calendar, so no task
+    meets all orders. A state that no order has on a day has no row.
+    """
+    states = states.where(F.col("known_on").isNotNull())
+    last_day = states.agg(F.max("known_on")).scalar()
+    by_day = Window.partitionBy("order_id").orderBy("known_on")
+    known = states.where(F.col("order_id").isNotNull()).withColumn("event", F.min("event").over(by_day))
+    known = known.withColumn("left", F.lag("event").over(by_day))
+    entered = F.struct(F.col("event.event_type").alias("state"), F.lit(1).alias("orders"))
+    left = F.when(F.col("left").isNotNull(), F.struct(F.col("left.event_type").alias("state"), F.lit(-1).alias("orders")))
+    moves = known.select("known_on", F.inline(F.array_compact(F.array(entered, left)))).groupBy("known_on", "state").agg(F.sum("orders").alias("orders"))
+    by_state = Window.partitionBy("state").orderBy("known_on")
+    until = F.coalesce(F.date_sub(F.lead("known_on").over(by_state), 1), last_day)
+    spans = moves.select("known_on", "state", F.sum("orders").over(by_state).alias("orders"), until.alias("until"))
+    return spans.where("orders > 0").select(F.explode(F.sequence("known_on", "until")).alias("day"), "state", "orders")
+
+
 def shipping_state(log: DataFrame) -> DataFrame:
     """Per order (NULL order included, for the latest time): first shipping and delivery times, latest event time."""
     def first(t):

@@ -18,6 +18,7 @@ CASES = {
     "event_counts_hourly_stream": events_sql.EVENT_COUNTS_HOURLY_STREAM_SQL,
     "placed_value_daily_stream": events_sql.PLACED_VALUE_DAILY_STREAM_SQL,
     "order_state_stream": events_sql.ORDER_STATE_STREAM_SQL,
+    "order_backlog_stream": events_sql.ORDER_BACKLOG_STREAM_SQL,
     "shipped_not_delivered_alerts": events_sql.SHIPPED_NOT_DELIVERED_ALERTS_SQL,
     "event_enrichment_stream": events_sql.EVENT_ENRICHMENT_STREAM_SQL,
     "not_null_violations": quality_sql.NOT_NULL_VIOLATIONS_SQL,

@@ -91,3 +91,15 @@ def test_a_view_is_read_from_its_last_snapshot_and_later_changes(spark):
     assert sorted((r.order_id, r.state, r.events_seen) for r in latest.collect()) == [("a", "order_shipped", 5), ("b", "order_placed", 1)]
     snapshots = monitors._snapshots(spark, f"{run}/out")
     assert snapshots.table("views", "latest").agg({monitors.BATCH_COL: "max"}).first()[0] == 3
+
+
+def test_backlog_counts_orders_by_what_was_known_each_day(spark):
+    rows = [  # made-up events: order a ships late, its placement is told after that; b has no type at first; one has no order
+        ("1", "a", "order_shipped", dt.datetime(2018, 1, 3), dt.datetime(2018, 1, 3, 9)), ("2", "a", "order_placed", dt.datetime(2018, 1, 1), dt.datetime(2018, 1, 4)),
+        ("3", "b", None, dt.datetime(2018, 1, 1), dt.datetime(2018, 1, 1)), ("4", "b", "order_placed", dt.datetime(2018, 1, 2), dt.datetime(2018, 1, 3)),
+        ("5", None, "order_placed", dt.datetime(2018, 1, 1), dt.datetime(2018, 1, 5))]
+    log = spark.createDataFrame(rows, "event_id string, order_id string, event_type string, event_timestamp timestamp_ntz, msg_timestamp timestamp_ntz")
+    backlog = monitors.order_backlog(monitors.order_states_by_arrival(log))
+    assert {(r.day.day, r.state, r.orders) for r in backlog.collect()} == {
+        (1, None, 1), (2, None, 1), *((d, s, 1) for d in (3, 4, 5) for s in ("order_shipped", "order_placed"))}
+    assert monitors.order_backlog(monitors.order_states_by_arrival(log.limit(0))).count() == 0
