@@ -1,11 +1,13 @@
 """Operators that judge or measure one text at a time."""
 
+import itertools
 import math
 import random
 import re
 import time
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -137,6 +139,28 @@ def test_main_text_keeps_prose_that_few_pages_of_a_host_share(spark):
     assert {r["page_id"]: r["text"] for r in out} == dict(enumerate(prose + prose[:2]))
 
 
+def test_runs_of_the_host_decide_inside_articles_too(spark):
+    """Blocks that nearly all articles of a host have go; a heading that some have, quotes within a block and copies stay."""
+    notice, heading, quote = text(12, 1), text(9, 2), text(10, 3)
+    own = [[heading] * (i % 3 == 0) + [text(60, 100 + i), f"{text(30, 200 + i)} {quote}"] for i in range(30)]
+    copy = [text(50, 4), text(50, 5)]
+    copies = [[f"own{i}", *copy] for i in range(30)]
+    page = lambda blocks: "<nav>menu</nav><article>" + "".join(f"<p>{b}</p>" for b in blocks) + "</article>"
+    rows = [(i, f"http://a.org/{i}", page([*blocks, notice])) for i, blocks in enumerate(own)] + [(30 + i, f"http://b.org/{i}", page(b)) for i, b in enumerate(copies)]
+    out = main_text.extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in out} == {i: " ".join(blocks) for i, blocks in enumerate(own + copies)}
+
+
+@pytest.mark.parametrize("run", [1, 3, 8])
+def test_pages_having_a_run_equal_a_plain_count(run):
+    deal = random.Random(run)
+    for _ in range(50):
+        pages = [[deal.randrange(3) for _ in range(deal.randrange(1, 30))] for _ in range(deal.randrange(1, 6))]
+        runs = [[tuple(p[i : i + run]) if i + run <= len(p) else None for i in range(len(p))] for p in pages]
+        having = Counter(itertools.chain.from_iterable(map(set, runs)))
+        assert main_text.pages_having([np.array(p, np.uint64) for p in pages], run).tolist() == [having[r] if r else 0 for own in runs for r in own]
+
+
 def test_class_names_never_remove_an_article():
     kept = ["<article class='post no-sidebar'>{}</article>", "<div class='content has-sidebar'><article>{}</article></div>", "<div id='header-layout'>menu<main>{}</main>menu</div>",
             "<article class=post><header>{}</header></article><aside>x</aside>", "<body class='search'><article>{}</article>"]
