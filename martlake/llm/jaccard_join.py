@@ -270,6 +270,7 @@ def _joined_in_groups(members: DataFrame, rows: int, group: str, data: str, link
     links = links_of(_in_own_block(members, large, rows))
     if large.isEmpty():
         return connected_components(links)
+    members = stored(members.join(F.broadcast(large.select("group")), "group", "left_semi"), "large-members")  # read several times
     links = links.union(links_of(_with_pivots(members, large, links)))
     components = connected_components(links)
     rest = links_of(_still_apart(members, large, components))
